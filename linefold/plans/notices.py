@@ -259,7 +259,7 @@ def membership_after_notices(spark: SparkSession, root: str) -> DataFrame:
 
 MEMBERSHIP_AFTER_NOTICES_SQL = "WITH x AS (SELECT 1)" + intervals_sql("constituent_events") + """
 , t AS (SELECT index_code, ticker, min(first_seen) AS first_seen, max(last_seen) AS last_seen,
-          arg_max(source_file_id, (last_seen, coalesce(source_file_id, -9223372036854775808))) AS source_file_id
+          arg_max({'s': source_file_id}, (last_seen, coalesce(source_file_id, -9223372036854775808)))['s'] AS source_file_id
         FROM membership GROUP BY index_code, ticker),
 lt AS (SELECT index_code, ticker, CAST(max(effective_at) AS DATE) AS latest FROM n GROUP BY ALL),
 op AS (SELECT index_code, ticker, CAST(valid_from AS DATE) AS open_from FROM iv WHERE valid_to IS NULL),

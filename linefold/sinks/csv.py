@@ -1,25 +1,37 @@
-"""CSV export as a spreadsheet reads it.
+"""CSV export as a spreadsheet reads it (RFC 4180 with CR LF record ends).
 
-Records end in CR LF, there is no header, leading and trailing spaces are
-kept, and a field holding a comma, quote, CR or LF is quoted with inner
-quotes doubled (RFC 4180).  An empty string is written as ``""`` and a NULL
-as nothing, so both survive a read back with the same options.
+Records are formatted with built-in string functions and written with the
+text writer, so every byte is under our control: no header, fields joined by
+commas, leading and trailing spaces kept, a field holding a comma, quote, CR
+or LF quoted with inner quotes doubled, an empty string written as ``""``
+and a NULL as nothing.  Each record ends in CR (added here) and LF (added by
+the text writer).
+
+(Spark's own CSV writer would turn an LF inside a quoted value into CR LF,
+changing the value.)
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Read-back marker for a quoted empty field; never produced by real text.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+_NEEDS_QUOTES = "[,\"\r\n]"
+
+
+def csv_field(c: Column) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"'))
+    return (F.when(c.isNull(), F.lit(""))
+            .when((c == F.lit("")) | c.rlike(_NEEDS_QUOTES), quoted)
+            .otherwise(c))
+
 
-CSV_OPTIONS = {
-    "header": "false",
-    "lineSep": "\r\n",
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "emptyValue": '""',
-    "nullValue": "",
-}
+def csv_records(df: DataFrame) -> DataFrame:
+    """One string per row: the CSV record of all columns, ending in CR."""
+    fields = [csv_field(F.col(c).cast("string")) for c in df.columns]
+    return df.select(F.concat(F.concat_ws(",", *fields), F.lit("\r")).alias("value"))
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = True,
@@ -27,18 +39,22 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True,
     """Write ``df`` as headerless CSV with CR LF record ends.
 
     ``single_file`` puts all records in one partition (one writer task);
-    ``sort_by`` orders the records inside it.
+    ``sort_by`` orders the records (byte order for strings) before
+    formatting.
     """
     out = df.repartition(1) if single_file else df
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    csv_records(out).write.mode(mode).text(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file written by ``write_csv`` back with an explicit schema."""
-    return (spark.read.schema(schema)
-            .options(**{k: v for k, v in CSV_OPTIONS.items() if k != "emptyValue"},
-                     multiLine="true")
-            .option("emptyValue", "")
-            .csv(path))
+    """Read a file written by ``write_csv`` back: '' stays '', NULL stays NULL."""
+    raw = (spark.read.schema(schema)
+           .options(multiLine="true", quote='"', escape='"', nullValue="",
+                    emptyValue=_EMPTY_MARK, ignoreLeadingWhiteSpace="false",
+                    ignoreTrailingWhiteSpace="false", header="false")
+           .csv(path))
+    return raw.select(*[
+        F.when(F.col(c) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c)
+        for c in raw.columns])
