@@ -32,6 +32,11 @@ PAIR_PATTERN = r"^([0-9]{3}) *, *([A-Za-z]{1,5}(?:\.[A-Za-z])?)\z"
 # Leading byte-order mark, then the outer characters that stripping removes.
 BOM_PATTERN = "^\ufeff"
 OUTER_BLANKS_PATTERN = r"^[ \t\r]+|[ \t\r]+\z"
+# The byte-order mark and the characters stripped from both ends of a line.
+BOM = "\ufeff"
+OUTER_BLANKS = " \t\r"
+# Longer than any line (substring length argument).
+MAX_LINE = 2 ** 31 - 1
 
 
 def col_(c: Column | str) -> Column:
@@ -40,8 +45,19 @@ def col_(c: Column | str) -> Column:
 
 def stripped_line(line: Column | str) -> Column:
     """The line without one leading BOM and without outer space, TAB, CR."""
-    no_bom = F.regexp_replace(col_(line), BOM_PATTERN, "")
-    return F.regexp_replace(no_bom, OUTER_BLANKS_PATTERN, "")
+    c = col_(line)
+    no_bom = F.when(c.startswith(BOM), F.substring(c, 2, MAX_LINE)).otherwise(c)
+    return F.btrim(no_bom, F.lit(OUTER_BLANKS))
+
+
+def pair_parts_unchecked(stripped: Column | str) -> tuple[Column, Column]:
+    """(digits, upper-cased ticker) of a stripped line known to be well formed."""
+    s = col_(stripped)
+    return F.substring(s, 1, 3), F.upper(F.ltrim(F.substring_index(s, ",", -1)))
+
+
+def is_well_formed(stripped: Column | str) -> Column:
+    return col_(stripped).rlike(PAIR_PATTERN)
 
 
 def pair_parts(stripped: Column | str) -> tuple[Column, Column]:
@@ -49,11 +65,11 @@ def pair_parts(stripped: Column | str) -> tuple[Column, Column]:
 
     Both are NULL when the line does not have the pair form.
     """
-    s = col_(stripped)
-    code = F.regexp_extract(s, PAIR_PATTERN, 1)
-    ticker = F.regexp_extract(s, PAIR_PATTERN, 2)
-    well_formed = code != F.lit("")
-    return (F.when(well_formed, code), F.when(well_formed, F.upper(ticker)))
+    # A well-formed line starts with the three digits and has one comma,
+    # followed by optional spaces and the ticker.
+    well_formed = is_well_formed(stripped)
+    code, ticker = pair_parts_unchecked(stripped)
+    return (F.when(well_formed, code), F.when(well_formed, ticker))
 
 
 def line_status(stripped: Column | str, code: Column | str,

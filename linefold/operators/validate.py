@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linefold.functions.lines import (VALID, line_status, pair_parts,
-                                      stripped_line)
+from linefold.functions.lines import (VALID, is_well_formed, line_status, pair_parts,
+                                      pair_parts_unchecked, stripped_line)
 from linefold.sources.tables import bounded_broadcast
 
 
 def known_codes(indexes: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        indexes.select(F.col("index_code").alias("__code")).distinct()
-        .withColumn("__known", F.lit(True)))
+    """The index list as a broadcast lookup (codes are unique in it)."""
+    codes = indexes.select(F.col("index_code").alias("__code")).withColumn("__known", F.lit(True))
+    files = ",".join(indexes.inputFiles())
+    return bounded_broadcast(codes, key=f"{files}#index_code")
 
 
 def classify(lines: DataFrame, indexes: DataFrame, line: str = "line") -> DataFrame:
@@ -43,10 +44,9 @@ def valid_lines(lines: DataFrame, indexes: DataFrame, line: str = "line") -> Dat
     without computing statuses.
     """
     base = lines.columns
-    stripped = lines.withColumn("__s", stripped_line(line))
-    code, ticker = pair_parts("__s")
-    parsed = (stripped.withColumn("index_code", code).withColumn("ticker", ticker)
-              .where(F.col("index_code").isNotNull()))
+    stripped = lines.withColumn("__s", stripped_line(line)).where(is_well_formed("__s"))
+    code, ticker = pair_parts_unchecked("__s")
+    parsed = stripped.withColumn("index_code", code).withColumn("ticker", ticker)
     codes = known_codes(indexes)
     joined = parsed.join(codes, parsed["index_code"] == codes["__code"], "inner")
     return joined.select(*base, "index_code", "ticker")

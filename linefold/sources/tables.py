@@ -35,15 +35,25 @@ def read_table(spark: SparkSession, root: str, name: str, *cols: str) -> DataFra
     return df.select(*cols) if cols else df
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+_SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                      key: str | None = None) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows``.
 
     Beyond the bound the frame is returned as is and the planner falls back
-    to a shuffle join.  The check reads at most ``max_rows + 1`` rows.
+    to a shuffle join.  The check reads at most ``max_rows + 1`` rows; with
+    a ``key`` (a table path and projection, say) its outcome is remembered
+    for the rest of the application.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    memo = (df.sparkSession.sparkContext.applicationId, key, max_rows) if key else None
+    small = _SIZE_CHECKS.get(memo) if memo else None
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        if memo:
+            _SIZE_CHECKS[memo] = small
+    return F.broadcast(df) if small else df
 
 
 def feed_files(spark: SparkSession, root: str, *cols: str) -> DataFrame:
@@ -58,8 +68,19 @@ def visible_files(spark: SparkSession, root: str, *cols: str) -> DataFrame:
             .select(*wanted))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster's cores when the scan gives fewer
+    tasks than cores (one large row group, say).  At scale the scan already
+    has more splits than cores and this adds nothing to the plan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def raw_lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return read_table(spark, root, "feed_lines", *(cols or ("file_id", "line_no", "line")))
+    """feed_lines with the requested columns, spread over all cores."""
+    return spread(read_table(spark, root, "feed_lines", *(cols or ("file_id", "line_no", "line"))))
 
 
 def lines_once(lines: DataFrame) -> DataFrame:
