@@ -28,38 +28,15 @@ from __future__ import annotations
 
 import argparse
 import sys
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linefold.operators.sets import dedup_records
+from linefold.sinks.commit import OutputExists, prepare_writer
 from linefold.sinks.text import range_sorted_shards, sorted_single_file, with_trailing_tab
 from linefold.sources.text import read_lines
 
 
-class OutputExists(RuntimeError):
-    """The output folder holds a completed result or foreign files."""
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
-
-
-def output_state(spark: SparkSession, path: str) -> str:
-    """'absent', 'committed' (has _SUCCESS), 'stopped' (only hidden staging
-    entries) or 'foreign' (visible files without _SUCCESS)."""
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return "absent"
-    if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, "_SUCCESS")):
-        return "committed"
-    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
-    visible = [n for n in names if not n.startswith(("_", "."))]
-    return "foreign" if visible else "stopped"
-
-
 def merged_lines(spark: SparkSession, inputs: list[str]) -> DataFrame:
     """Distinct lines of all inputs (unordered)."""
     return dedup_records(read_lines(spark, *inputs))
@@ -68,23 +45,13 @@ def merged_lines(spark: SparkSession, inputs: list[str]) -> DataFrame:
 def merge_files(spark: SparkSession, inputs: list[str], output: str, shards: int = 1,
                 trailing_tab: bool = True, resume: bool = False) -> None:
     """Merge the files of ``inputs`` into sorted distinct lines at ``output``."""
-    state = output_state(spark, output)
-    if state == "committed":
-        raise OutputExists(f"{output} holds a completed result (_SUCCESS); not overwriting")
-    if state == "foreign":
-        raise OutputExists(f"{output} holds files that no stopped attempt of this job left")
-    if state == "stopped" and not resume:
-        raise OutputExists(f"{output} holds a stopped attempt; rerun with resume=True")
     distinct = merged_lines(spark, inputs)
     ordered = (sorted_single_file(distinct) if shards == 1
                else range_sorted_shards(distinct, shards))
     out = with_trailing_tab(ordered) if trailing_tab else ordered
-    writer = out.write
-    if state == "stopped":
-        # A fresh committer attempt number keeps the stopped attempt's staged
-        # task output out of this commit.
-        attempt = str(int(time.time()) % 1_000_000 + 1)
-        writer = writer.mode("append").option("mapreduce.job.application.attempt.id", attempt)
+    writer = prepare_writer(spark, out, output, resume=resume)
+    if writer is None:
+        raise OutputExists(f"{output} holds a completed result (_SUCCESS); not overwriting")
     writer.text(output)
 
 
