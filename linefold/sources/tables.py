@@ -68,19 +68,9 @@ def visible_files(spark: SparkSession, root: str, *cols: str) -> DataFrame:
             .select(*wanted))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster's cores when the scan gives fewer
-    tasks than cores (one large row group, say).  At scale the scan already
-    has more splits than cores and this adds nothing to the plan."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def raw_lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """feed_lines with the requested columns, spread over all cores."""
-    return spread(read_table(spark, root, "feed_lines", *(cols or ("file_id", "line_no", "line"))))
+    """feed_lines with the requested columns."""
+    return read_table(spark, root, "feed_lines", *(cols or ("file_id", "line_no", "line")))
 
 
 def lines_once(lines: DataFrame) -> DataFrame:
