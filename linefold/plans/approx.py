@@ -105,12 +105,14 @@ SELECT v AS index_code, cluster, count(*) OVER (PARTITION BY cluster) AS size FR
 
 
 def similar_index_pairs(spark: SparkSession, root: str, threshold: float = 0.5) -> DataFrame:
-    """Index pairs with Jaccard >= ``threshold`` found by MinHash LSH.
-
-    Candidates are the pairs sharing at least one LSH band bucket, counted
-    per bucket in memory like exact overlaps; only candidates are then
-    checked against the member sets, so the estimate returned is exact and
-    far fewer pairs than all are examined.
+    """Index pairs with Jaccard >= ``threshold``, found by MinHash LSH.
+
+    Each index gets a MinHash signature (one min per hash function, a
+    map-side aggregate); codes sharing a band bucket become candidates.
+    Candidates are then scored with the exact shared-member counts, which
+    are counted per ticker inside tasks (no pairing of member rows), so the
+    estimate returned for a candidate is its exact Jaccard and pairs below
+    the threshold never appear.
     """
     pairs = clean_pairs(spark, root)
     k = LSH_BANDS * LSH_ROWS
@@ -123,16 +125,9 @@ def similar_index_pairs(spark: SparkSession, root: str, threshold: float = 0.5)
     cands = cooccurrence(buckets, "index_code", "bucket").select(
         F.lpad(F.col("key_a").cast("string"), 3, "0").alias("code_a"),
         F.lpad(F.col("key_b").cast("string"), 3, "0").alias("code_b"))
-    a = pairs.select(F.col("index_code").alias("code_a"), "ticker")
-    b = pairs.select(F.col("index_code").alias("code_b"), "ticker")
-    shared = (cands.join(a, "code_a").join(b, ["code_b", "ticker"])
-              .groupBy("code_a", "code_b").agg(F.count(F.lit(1)).alias("shared")))
-    sizes = F.broadcast(pairs.groupBy("index_code").agg(F.count(F.lit(1)).alias("n")))
-    na = sizes.select(F.col("index_code").alias("code_a"), F.col("n").alias("na"))
-    nb = sizes.select(F.col("index_code").alias("code_b"), F.col("n").alias("nb"))
-    j = shared.join(na, "code_a").join(nb, "code_b").select(
-        "code_a", "code_b", (F.col("shared") / (F.col("na") + F.col("nb") - F.col("shared"))).alias("jaccard_est"))
-    return j.where(F.col("jaccard_est") >= threshold)
+    scored = jaccard_pairs(pairs, "index_code", "ticker").join(cands, ["code_a", "code_b"], "left_semi")
+    return (scored.where(F.col("jaccard") >= threshold)
+            .select("code_a", "code_b", F.col("jaccard").alias("jaccard_est")))
 
 
 def bloom_missing_pairs(spark: SparkSession, root: str) -> DataFrame:

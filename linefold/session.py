@@ -26,7 +26,8 @@ def build_session(master: str = "local[*]", app_name: str = "linefold",
 
     AQE stays on so that shuffle partitions coalesce at runtime and skewed
     join partitions split; the session time zone is UTC because every
-    date the jobs derive is a UTC calendar date.
+    date the jobs derive is a UTC calendar date; streaming state is kept in
+    RocksDB.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
@@ -36,6 +37,10 @@ def build_session(master: str = "local[*]", app_name: str = "linefold",
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming state (seen lines, open windows) lives in RocksDB on local
+        # disk rather than on the JVM heap, so it can grow past memory.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions is not None:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
