@@ -164,3 +164,21 @@ SELECT * FROM p
 WHERE NOT EXISTS (SELECT 1 FROM membership m
                   WHERE m.index_code = p.group_id AND m.ticker = p.member)
 """
+
+
+def lines_new_in_feed_b(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct lines of feed B that no feed A file delivered.
+
+    The dedup-against operator between two feeds: what a merge of B into an
+    existing A would add.
+    """
+    lines = visible_lines(spark, root, "feed", once=False)
+    a = lines.where(F.col("feed") == "feed_a").select("line")
+    b = lines.where(F.col("feed") == "feed_b").select("line")
+    return dedup_against(b, a, ["line"])
+
+
+LINES_NEW_IN_FEED_B_SQL = VISIBLE_LINES_SQL + """
+, x AS (SELECT vl.line, vf.feed FROM vl JOIN vf USING (file_id))
+SELECT line FROM x WHERE feed = 'feed_b' EXCEPT SELECT line FROM x WHERE feed = 'feed_a'
+"""

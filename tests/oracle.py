@@ -1,4 +1,4 @@
-"""Run a reference SQL statement in DuckDB and compare with a Spark result."""
+"""Run a SQL statement in DuckDB over the tables and compare with a Spark result."""
 
 from __future__ import annotations
 

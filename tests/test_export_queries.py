@@ -12,6 +12,7 @@ CASES = [
     (x.pairs_by_index_folder, x.PAIRS_BY_INDEX_FOLDER_SQL),
     (x.quarantined_lines, x.QUARANTINED_LINES_SQL),
     (x.membership_after_batch, x.MEMBERSHIP_AFTER_BATCH_SQL),
+    (x.merged_lines_text, x.MERGED_LINES_TEXT_SQL),
 ]
 
 

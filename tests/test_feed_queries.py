@@ -13,6 +13,7 @@ CASES = [
     (feeds.line_counts, feeds.LINE_COUNTS_SQL),
     (feeds.most_repeated_lines, feeds.MOST_REPEATED_LINES_SQL),
     (feeds.pairs_missing_from_membership, feeds.PAIRS_MISSING_FROM_MEMBERSHIP_SQL),
+    (feeds.lines_new_in_feed_b, feeds.LINES_NEW_IN_FEED_B_SQL),
 ]
 
 

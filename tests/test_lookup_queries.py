@@ -1,6 +1,6 @@
 import pytest
 
-from linefold.plans import reference as r
+from linefold.plans import lookups as r
 from tests.oracle import assert_same
 
 CASES = [
