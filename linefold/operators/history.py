@@ -37,14 +37,18 @@ def neighbor(df: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], value
     b = df.withColumn("__b", bucket)
     inner = Window.partitionBy(*keys, "__b").orderBy(*order)
     near = (F.lead if after else F.lag)(value).over(inner)
-    edge_row = F.struct(*order, F.col(value).alias("__v"))
+    # Rows stay hash-partitioned by (keys, bucket) from the window on, so the
+    # bucket summary and the join back shuffle only one row per bucket.
+    with_near = b.withColumn("__n", near)
+    # The summary reads the window's output (__n), which keeps it above the
+    # window's exchange instead of shuffling every row again.
+    edge_row = F.struct(*order, F.col(value).alias("__v"), F.col("__n"))
     edge = (F.min if after else F.max)(edge_row)
-    summary = (b.groupBy(*keys, "__b").agg(edge.alias("__e"))
+    summary = (with_near.groupBy(*keys, "__b").agg(edge.alias("__e"))
                .select(*keys, "__b", F.col("__e.__v").alias("__ev")))
     across = Window.partitionBy(*keys).orderBy("__b")
     bridged = summary.select(*keys, "__b",
                              (F.lead if after else F.lag)("__ev").over(across).alias("__x"))
-    with_near = b.withColumn("__n", near)
     joined = with_near.join(bridged, [*keys, "__b"])
     return joined.withColumn(out, F.coalesce("__n", "__x")).drop("__b", "__n", "__x")
 

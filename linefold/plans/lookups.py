@@ -17,7 +17,7 @@ from linefold.sources.tables import bounded_broadcast, read_table
 def distinct_renames(spark: SparkSession, root: str) -> DataFrame:
     return (read_table(spark, root, "ticker_changes", "change_id", "old_ticker",
                        "new_ticker", "effective_on")
-            .dropDuplicates(["change_id"]))
+            .distinct())
 
 
 def ticker_chains(spark: SparkSession, root: str) -> DataFrame:

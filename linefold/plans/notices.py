@@ -91,10 +91,15 @@ def daily_sizes(spark: SparkSession, root: str) -> DataFrame:
     pin_utc(spark)
     iv = membership_intervals(pair_notices(spark, root))
     first, last = F.lit("2026-01-01").cast("date"), F.lit("2026-12-31").cast("date")
-    starts = iv.select("index_code", F.to_date("valid_from").alias("day"), F.lit(1).alias("d"))
-    ends = iv.where(F.col("valid_to").isNotNull()).select(
-        "index_code", F.to_date("valid_to").alias("day"), F.lit(-1).alias("d"))
-    deltas = (starts.unionByName(ends).where(F.col("day") <= last)
+    # One pass over the intervals: +1 on the start day, -1 on the end day.
+    marks = F.filter(F.array(
+        F.struct(F.to_date("valid_from").alias("day"), F.lit(1).alias("d")),
+        F.when(F.col("valid_to").isNotNull(),
+               F.struct(F.to_date("valid_to").alias("day"), F.lit(-1).alias("d")))),
+        lambda m: m.isNotNull())
+    deltas = (iv.select("index_code", F.explode(marks).alias("m"))
+              .select("index_code", "m.day", "m.d")
+              .where(F.col("day") <= last)
               .withColumn("day", F.greatest(F.col("day"), first))
               .groupBy("index_code", "day").agg(F.sum("d").alias("d")))
     codes = read_table(spark, root, "constituent_events", "index_code").distinct()
@@ -122,11 +127,13 @@ def turnover(spark: SparkSession, root: str) -> DataFrame:
     """Per index and quarter: additions and removals that changed membership."""
     pin_utc(spark)
     iv = membership_intervals(pair_notices(spark, root))
-    adds = iv.select("index_code", F.col("valid_from").alias("at"), F.lit(1).alias("a"),
-                     F.lit(0).alias("r"))
-    drops = iv.where(F.col("valid_to").isNotNull()).select(
-        "index_code", F.col("valid_to").alias("at"), F.lit(0).alias("a"), F.lit(1).alias("r"))
-    both = adds.unionByName(drops)
+    # One pass over the intervals: an addition at the start, a removal at the end.
+    marks = F.filter(F.array(
+        F.struct(F.col("valid_from").alias("at"), F.lit(1).alias("a"), F.lit(0).alias("r")),
+        F.when(F.col("valid_to").isNotNull(),
+               F.struct(F.col("valid_to").alias("at"), F.lit(0).alias("a"), F.lit(1).alias("r")))),
+        lambda m: m.isNotNull())
+    both = iv.select("index_code", F.explode(marks).alias("m")).select("index_code", "m.at", "m.a", "m.r")
     return (both.groupBy("index_code", F.trunc(F.to_date("at"), "quarter").alias("quarter"))
             .agg(F.sum("a").cast("bigint").alias("adds"), F.sum("r").cast("bigint").alias("drops")))
 
@@ -161,7 +168,7 @@ def conflicting(spark: SparkSession, root: str) -> DataFrame:
     """(index, ticker, effective time) with both ADD and DROP notices."""
     ev = read_table(spark, root, "constituent_events", "event_id", "index_code", "ticker",
                     "action", "effective_at", "source")
-    ev = ev.where(F.col("ticker").isNotNull()).dropDuplicates(["event_id"])
+    ev = ev.where(F.col("ticker").isNotNull()).distinct()
     agg = (ev.groupBy("index_code", "ticker", "effective_at")
            .agg(F.count(F.when(F.col("action") == "ADD", 1)).alias("adds"),
                 F.count(F.when(F.col("action") == "DROP", 1)).alias("drops"),

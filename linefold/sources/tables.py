@@ -74,7 +74,11 @@ def raw_lines(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def lines_once(lines: DataFrame) -> DataFrame:
-    """One row per (file_id, line_no): rows loaded twice count once."""
+    """One row per (file_id, line_no): rows loaded twice count once.
+
+    Keyed on the two numbers only: hashing whole lines (some are thousands
+    of characters of junk) as keys measured slower.
+    """
     return lines.dropDuplicates(["file_id", "line_no"])
 
 
@@ -95,13 +99,13 @@ def visible_lines(spark: SparkSession, root: str, *file_cols: str,
 
 
 def notices(spark: SparkSession, root: str) -> DataFrame:
-    """constituent_events, one row per event_id (copies are identical)."""
+    """constituent_events, one row per event_id (copies are identical rows)."""
     return read_table(spark, root, "constituent_events").dropDuplicates(["event_id"])
 
 
 def pair_notices(spark: SparkSession, root: str) -> DataFrame:
-    """Notices that name a ticker, one row per event_id."""
+    """Notices that name a ticker, one row per event_id (copies are identical)."""
     events = read_table(spark, root, "constituent_events",
                         "event_id", "index_code", "ticker", "action",
                         "effective_at", "published_at")
-    return events.where(F.col("ticker").isNotNull()).dropDuplicates(["event_id"])
+    return events.where(F.col("ticker").isNotNull()).distinct()
