@@ -82,16 +82,17 @@ def line_status(stripped: Column | str, code: Column | str,
             .otherwise(F.lit(UNKNOWN_INDEX)))
 
 
-def first_comma_split(line: Column | str) -> tuple[Column, Column]:
-    """Split at the first comma: (text before, text after or NULL).
+def first_comma_split(line: Column | str, sep: str = ",") -> tuple[Column, Column]:
+    """Split at the first ``sep``: (text before, text after or NULL).
 
-    Nothing is trimmed; a line without a comma gives the whole line and a
-    NULL member; the member may be empty or hold further commas.
+    Nothing is trimmed; a line without the separator gives the whole line and
+    a NULL member; the member may be empty or hold further separators.  The
+    separator is matched literally, never as a pattern.
     """
     s = col_(line)
-    pos = F.instr(s, ",")
+    pos = F.instr(s, sep)
     group_id = F.when(pos > 0, F.substring(s, F.lit(1), pos - 1)).otherwise(s)
-    member = F.when(pos > 0, F.substring(s, pos + 1, F.length(s)))
+    member = F.when(pos > 0, F.substring(s, pos + F.lit(len(sep)), F.length(s)))
     return group_id, member
 
 

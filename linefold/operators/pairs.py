@@ -14,13 +14,15 @@ from linefold.functions.lines import first_comma_split
 from linefold.operators.sets import merge_distinct
 
 
-def split_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Split each line at its first comma into ``group_id`` and ``member``.
+def split_pairs(df: DataFrame, line: str = "line", keep: tuple[str, ...] = (),
+                sep: str = ",") -> DataFrame:
+    """Split each line at its first ``sep`` into ``group_id`` and ``member``.
 
-    Nothing is trimmed or case-folded; a line without a comma gives the whole
-    line as group_id and a NULL member.  ``keep`` columns are carried along.
+    Nothing is trimmed or case-folded; a line without the separator gives the
+    whole line as group_id and a NULL member.  ``keep`` columns are carried
+    along.
     """
-    group_id, member = first_comma_split(line)
+    group_id, member = first_comma_split(line, sep)
     return df.select(*keep, group_id.alias("group_id"), member.alias("member"))
 
 

@@ -120,3 +120,33 @@ FROM m JOIN securities s ON s.ticker = m.ticker AND s.listed_on <= m.last_seen
 GROUP BY ALL
 HAVING bool_and(s.delisted_on IS NOT NULL AND s.delisted_on < m.last_seen)
 """
+
+
+def renamed_after_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Membership rows whose ticker was renamed after the row was last seen.
+
+    Such rows will not be confirmed by later deliveries under the old
+    ticker; the first rename after last_seen names the ticker to look for.
+    The rename list is a bounded reference table, broadcast after a size
+    check, so membership rows never shuffle to meet it.
+    """
+    rows = read_table(spark, root, "membership", "index_code", "ticker", "last_seen").distinct()
+    ren = bounded_broadcast(distinct_renames(spark, root))
+    cond = (rows["ticker"] == ren["old_ticker"]) & (ren["effective_on"] > rows["last_seen"])
+    first = (rows.join(ren, cond)
+             .groupBy("index_code", "ticker", "last_seen")
+             .agg(F.min(F.struct("effective_on", "change_id", "new_ticker")).alias("r")))
+    return first.select("index_code", "ticker", "last_seen",
+                        F.col("r.new_ticker").alias("new_ticker"),
+                        F.col("r.effective_on").alias("effective_on"))
+
+
+RENAMED_AFTER_LAST_SEEN_SQL = """
+WITH m AS (SELECT DISTINCT index_code, ticker, last_seen FROM membership),
+r AS (SELECT DISTINCT change_id, old_ticker, new_ticker, effective_on FROM ticker_changes)
+SELECT m.index_code, m.ticker, m.last_seen,
+       arg_min(r.new_ticker, (r.effective_on, r.change_id)) AS new_ticker,
+       min(r.effective_on) AS effective_on
+FROM m JOIN r ON r.old_ticker = m.ticker AND r.effective_on > m.last_seen
+GROUP BY ALL
+"""

@@ -8,6 +8,7 @@ CASES = [
     (r.members_on_current_tickers, r.MEMBERS_ON_CURRENT_TICKERS_SQL),
     (r.security_on_last_seen, r.SECURITY_ON_LAST_SEEN_SQL),
     (r.seen_after_delisting, r.SEEN_AFTER_DELISTING_SQL),
+    (r.renamed_after_last_seen, r.RENAMED_AFTER_LAST_SEEN_SQL),
 ]
 
 

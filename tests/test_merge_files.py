@@ -122,3 +122,32 @@ def test_read_lines_counts_repeats(spark, workdir):
     src = make(os.path.join(workdir, "in"), {"a": b"x\r\nx\n\n", "b.gz": b"x\ry"})
     got = sorted(r.line for r in read_lines(spark, src).collect())
     assert got == ["", "x", "x", "x", "y"]
+
+
+def test_plain_subfolder_beside_files(spark, workdir):
+    """Lines in a plain subfolder beside data files are not merged."""
+    src = make(os.path.join(workdir, "in"), {"a": b"x\n"})
+    make(os.path.join(src, "nested"), {"b": b"y\n"})
+    try:
+        got = sorted(r.line for r in read_lines(spark, src).collect())
+    except Exception as exc:
+        # Some Spark versions refuse mixed folder layouts outright.
+        assert "directory" in str(exc).lower()
+        return
+    assert got == ["x"]
+
+
+def test_split_with_other_separator(spark):
+    from linefold.operators.pairs import split_pairs
+    df = spark.createDataFrame([("240|A|B",), ("240",), ("240||",)], "line string")
+    got = sorted(map(tuple, split_pairs(df, sep="|").collect()), key=repr)
+    assert got == sorted([("240", "A|B"), ("240", None), ("240", "|")], key=repr)
+
+
+def test_dedup_against_with_broadcast(spark):
+    from linefold.operators.sets import dedup_against
+    a = spark.createDataFrame([("x",), ("y",), ("y",), (None,)], "line string")
+    k = spark.createDataFrame([("y",), (None,)], "line string")
+    assert sorted(map(tuple, dedup_against(a, k, broadcast_known=True).collect()), key=repr) == \
+        sorted([("x",), (None,)], key=repr)
+    assert sorted(map(tuple, dedup_against(a, k, null_safe=True).collect())) == [("x",)]
