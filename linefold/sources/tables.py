@@ -43,16 +43,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
     """Broadcast ``df`` only after checking that it has at most ``max_rows``.
 
     Beyond the bound the frame is returned as is and the planner falls back
-    to a shuffle join.  The check reads at most ``max_rows + 1`` rows; with
-    a ``key`` (a table path and projection, say) its outcome is remembered
-    for the rest of the application.
+    to a shuffle join.  The check reads at most ``max_rows + 1`` rows.  Its
+    outcome is remembered for the rest of the application under ``key``, or
+    by default under the frame's plan hash and input file names (a rewritten
+    table has new file names, so it is checked again).
     """
-    memo = (df.sparkSession.sparkContext.applicationId, key, max_rows) if key else None
-    small = _SIZE_CHECKS.get(memo) if memo else None
+    if key is None:
+        key = f"{df.semanticHash()}|{','.join(sorted(df.inputFiles()))}"
+    memo = (df.sparkSession.sparkContext.applicationId, key, max_rows)
+    small = _SIZE_CHECKS.get(memo)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        if memo:
-            _SIZE_CHECKS[memo] = small
+        _SIZE_CHECKS[memo] = small
     return F.broadcast(df) if small else df
 
 
