@@ -240,40 +240,46 @@ def upsert_membership_stream(notices: DataFrame, table: DataFrame, out: str, che
     Each batch appends its notices to a log and recomputes only the pairs it
     touched, from the original table rows and all logged notices of those
     pairs, so the table is always as if every notice so far had been applied
-    in effective order, whatever order they arrived in.  Each batch commits
-    a full new version of the table (``versions/batch=<id>``); a replayed
-    batch finds its version committed and changes nothing.
+    in effective order, whatever order they arrived in.
+
+    Storage is a base snapshot (the collapsed original table, written once)
+    plus one delta folder per batch holding the touched pairs' new rows and
+    a deletion marker for touched pairs that left; a batch writes only what
+    it touched, and a replayed batch finds its folder committed and changes
+    nothing.  ``read_upserted_membership`` takes each pair's latest row.
     """
-    from linefold.plans.notices import apply_notices
+    from linefold.plans.notices import apply_notices, collapse_membership
 
     spark = notices.sparkSession
     pair = ["index_code", "ticker"]
+    cols = ["index_code", "ticker", "first_seen", "last_seen", "source_file_id"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        write_once(collapse_membership(table).withColumn("deleted", F.lit(False)), f"{out}/base")
         fresh = batch.where(F.col("ticker").isNotNull()).select(
             "event_id", "index_code", "ticker", "action", "effective_at", "published_at")
         write_once(fresh, batch_folder(f"{out}/log", batch_id))
         log = committed_batches(spark, f"{out}/log", before=batch_id + 1).drop("batch")
         touched = fresh.select(*pair).distinct()
         their_notices = log.join(touched, pair, "left_semi").dropDuplicates(["event_id"])
-        recomputed = apply_notices(table.join(touched, pair, "left_semi"), their_notices)
-        previous = committed_batches(spark, f"{out}/versions", before=batch_id)
-        if previous is None:
-            from linefold.plans.notices import collapse_membership
-            base = collapse_membership(table)
-        else:
-            last = previous.agg(F.max("batch")).first()[0]
-            base = previous.where(F.col("batch") == last).drop("batch")
-        version = base.join(touched, pair, "left_anti").unionByName(recomputed)
-        write_once(version, batch_folder(f"{out}/versions", batch_id))
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        step(batch, batch_id)
+        kept = apply_notices(table.join(touched, pair, "left_semi"), their_notices).select(*cols)
+        gone = (touched.join(kept, pair, "left_anti")
+                .select(*pair, *[F.lit(None).cast(t).alias(c) for c, t in
+                                 (("first_seen", "date"), ("last_seen", "date"),
+                                  ("source_file_id", "bigint"))]))
+        delta = (kept.withColumn("deleted", F.lit(False))
+                 .unionByName(gone.withColumn("deleted", F.lit(True))))
+        write_once(delta, batch_folder(f"{out}/deltas", batch_id))
 
-    return _start(notices.writeStream.foreachBatch(run), checkpoint, available_now)
+    return _start(notices.writeStream.foreachBatch(step), checkpoint, available_now)
 
 
 def read_upserted_membership(spark: SparkSession, out: str) -> DataFrame:
-    versions = committed_batches(spark, f"{out}/versions")
-    last = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == last).drop("batch")
+    """The membership table after every committed batch: per pair, the row of
+    the latest batch that touched it (the base snapshot otherwise)."""
+    base = spark.read.parquet(f"{out}/base").withColumn("batch", F.lit(-1).cast("long"))
+    deltas = committed_batches(spark, f"{out}/deltas")
+    rows = base if deltas is None else base.unionByName(deltas)
+    pair = ["index_code", "ticker"]
+    latest = _latest_rows(rows, pair)
+    return latest.where(~F.col("deleted")).drop("deleted")
