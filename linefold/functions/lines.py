@@ -105,3 +105,11 @@ def is_visible_path(path: Column | str) -> Column:
     """True unless the file name starts with '.' or '_' (hidden or marker)."""
     name = file_name(path)
     return ~(name.startswith(".") | name.startswith("_"))
+
+
+MICROS_PER_DAY = 86_400 * 1_000_000
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linefold.session import pin_utc
+from linefold.functions.lines import utc_date
 from linefold.sources.tables import read_table
 
 SESSION_GAP = "6 hours"
@@ -18,10 +18,9 @@ def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
     outside 2026; each gap lies between two consecutive delivery days (one
     ``lag`` per feed over at most 367 days).
     """
-    pin_utc(spark)
     lo, hi = F.lit("2025-12-31").cast("date"), F.lit("2027-01-01").cast("date")
     files = read_table(spark, root, "feed_files", "feed", "received_at")
-    day = F.least(F.greatest(F.to_date("received_at"), lo), hi)
+    day = F.least(F.greatest(utc_date("received_at"), lo), hi)
     days = files.select("feed", day.alias("day"))
     feeds = days.select("feed").distinct()
     edges = feeds.select("feed", F.explode(F.array(lo, hi)).alias("day"))

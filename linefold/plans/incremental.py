@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.functions.lines import utc_date
 from linefold.jobs.incremental import merge_run, merged_set
-from linefold.session import pin_utc, scratch_path
+from linefold.session import scratch_path
 from linefold.sources.tables import raw_lines, visible_files
 
 
@@ -17,10 +18,9 @@ def monthly_incremental_merge(spark: SparkSession, root: str) -> DataFrame:
     is the merged set after the last month, each line with the first month
     whose files held it.
     """
-    pin_utc(spark)
     state = scratch_path(spark, "incremental-merge")
     files = visible_files(spark, root, "received_at").withColumn(
-        "month", F.trunc(F.to_date("received_at"), "month"))
+        "month", F.trunc(utc_date("received_at"), "month"))
     lines = raw_lines(spark, root)
     months = [r[0] for r in files.select("month").distinct().orderBy("month").collect()]
     for month in months:

@@ -2,7 +2,7 @@
 
 Notices are ``constituent_events`` rows; rows sharing an event_id are one
 notice delivered twice.  Times are UTC instants and every derived date is a
-UTC calendar date (the jobs pin the session time zone to UTC).
+UTC calendar date (``utc_date``), whatever the session time zone.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linefold.functions.lines import utc_date
 from linefold.operators.history import PAIR, members_at, membership_intervals
-from linefold.session import pin_utc
 from linefold.sources.tables import notices, pair_notices, read_table
 
 UTC = dt.timezone.utc
@@ -88,14 +88,13 @@ def daily_sizes(spark: SparkSession, root: str) -> DataFrame:
     a day's count is the running sum of the deltas: intervals are never
     exploded into days.  Deltas before 2026 are folded into 2026-01-01.
     """
-    pin_utc(spark)
     iv = membership_intervals(pair_notices(spark, root))
     first, last = F.lit("2026-01-01").cast("date"), F.lit("2026-12-31").cast("date")
     # One pass over the intervals: +1 on the start day, -1 on the end day.
     marks = F.filter(F.array(
-        F.struct(F.to_date("valid_from").alias("day"), F.lit(1).alias("d")),
+        F.struct(utc_date("valid_from").alias("day"), F.lit(1).alias("d")),
         F.when(F.col("valid_to").isNotNull(),
-               F.struct(F.to_date("valid_to").alias("day"), F.lit(-1).alias("d")))),
+               F.struct(utc_date("valid_to").alias("day"), F.lit(-1).alias("d")))),
         lambda m: m.isNotNull())
     deltas = (iv.select("index_code", F.explode(marks).alias("m"))
               .select("index_code", "m.day", "m.d")
@@ -125,7 +124,6 @@ FROM codes c, days
 
 def turnover(spark: SparkSession, root: str) -> DataFrame:
     """Per index and quarter: additions and removals that changed membership."""
-    pin_utc(spark)
     iv = membership_intervals(pair_notices(spark, root))
     # One pass over the intervals: an addition at the start, a removal at the end.
     marks = F.filter(F.array(
@@ -134,7 +132,7 @@ def turnover(spark: SparkSession, root: str) -> DataFrame:
                F.struct(F.col("valid_to").alias("at"), F.lit(0).alias("a"), F.lit(1).alias("r")))),
         lambda m: m.isNotNull())
     both = iv.select("index_code", F.explode(marks).alias("m")).select("index_code", "m.at", "m.a", "m.r")
-    return (both.groupBy("index_code", F.trunc(F.to_date("at"), "quarter").alias("quarter"))
+    return (both.groupBy("index_code", F.trunc(utc_date("at"), "quarter").alias("quarter"))
             .agg(F.sum("a").cast("bigint").alias("adds"), F.sum("r").cast("bigint").alias("drops")))
 
 
@@ -236,9 +234,9 @@ def apply_notices(table: DataFrame, pair_notice_rows: DataFrame) -> DataFrame:
     """
     iv = membership_intervals(pair_notice_rows)
     open_iv = iv.where(F.col("valid_to").isNull()).select(
-        *PAIR, F.to_date("valid_from").alias("open_from"))
+        *PAIR, utc_date("valid_from").alias("open_from"))
     latest = (pair_notice_rows.groupBy(*PAIR)
-              .agg(F.to_date(F.max("effective_at")).alias("latest")))
+              .agg(utc_date(F.max("effective_at")).alias("latest")))
     state = latest.join(open_iv, list(PAIR), "left")
     current = collapse_membership(table)
     joined = current.join(state, list(PAIR), "full_outer")
@@ -257,7 +255,6 @@ def membership_after_notices(spark: SparkSession, root: str) -> DataFrame:
     back, so the returned frame is the committed table.
     """
     from linefold.sinks.tables import write_table
-    pin_utc(spark)
     table = read_table(spark, root, "membership", "index_code", "ticker", "first_seen",
                        "last_seen", "source_file_id")
     result = apply_notices(table, pair_notices(spark, root))

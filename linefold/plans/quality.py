@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.functions.lines import (BLANK, BOM_PATTERN, MALFORMED, PAIR_PATTERN,
-                                      UNKNOWN_INDEX, VALID, is_visible_path)
+                                      UNKNOWN_INDEX, VALID, is_visible_path, utc_date)
 from linefold.operators.validate import classify, valid_lines
 from linefold.plans.feeds import VISIBLE_LINES_SQL
 from linefold.sources.tables import (bounded_broadcast, feed_files, lines_once,
@@ -437,7 +437,7 @@ def monthly_changes(spark: SparkSession, root: str) -> DataFrame:
     relative to the previous month's deliveries."""
     lines = clean_lines(spark, root, "feed", "received_at", once=False)
     present = lines.select(
-        "feed", F.trunc(F.to_date("received_at"), "month").alias("month"),
+        "feed", F.trunc(utc_date("received_at"), "month").alias("month"),
         "index_code", "ticker").distinct()
     keys = ["feed", "index_code", "ticker", "month"]
     first, last = F.lit("2026-02-01").cast("date"), F.lit("2026-12-01").cast("date")
@@ -468,7 +468,7 @@ def daily_line_volume(spark: SparkSession, root: str) -> DataFrame:
     pos = F.instr("line", ",")
     head = F.when(pos > 0, F.substring("line", F.lit(1), pos - 1)).otherwise(F.col("line"))
     head = F.regexp_replace(F.regexp_replace(head, BOM_PATTERN, ""), r"^[ \t]+|[ \t]+\z", "")
-    coded = (lines.select(head.alias("group_id"), F.to_date("received_at").alias("day"))
+    coded = (lines.select(head.alias("group_id"), utc_date("received_at").alias("day"))
              .where(F.col("group_id").rlike(r"^[0-9]{3}\z")))
     daily = coded.groupBy("group_id", "day").agg(F.count(F.lit(1)).alias("lines"))
     w = (Window.partitionBy("group_id").orderBy(F.unix_date("day"))

@@ -51,11 +51,6 @@ def build_session(master: str = "local[*]", app_name: str = "linefold",
     return spark
 
 
-def pin_utc(spark: SparkSession) -> None:
-    """Make timestamp-to-date conversions use UTC calendar days."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder for checkpoints and scratch tables.
 
