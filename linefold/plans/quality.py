@@ -69,8 +69,15 @@ def clean_lines(spark: SparkSession, root: str, *file_cols: str,
 
 
 def clean_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct clean (index_code, ticker) pairs of all visible files."""
-    return clean_lines(spark, root, once=False).select("index_code", "ticker").distinct()
+    """Distinct clean (index_code, ticker) pairs of all visible files.
+
+    A line's pair depends only on its text, so lines are made distinct first
+    (partial aggregation, then one shuffle) and each distinct line is
+    validated once, in parallel, however often it was delivered.
+    """
+    indexes = read_table(spark, root, "indexes", "index_code")
+    distinct_lines = visible_lines(spark, root, once=False).select("line").distinct()
+    return valid_lines(distinct_lines, indexes).select("index_code", "ticker").distinct()
 
 
 # -------------------------------------------------------------- jobs
@@ -182,16 +189,15 @@ def merge_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: visible files, lines read, distinct lines, duplicates, clean pairs."""
     files = (visible_files(spark, root, "feed").groupBy("feed")
              .agg(F.count(F.lit(1)).alias("files")))
-    classified = classified_visible(spark, root, "feed")
-    per_line = (classified.groupBy("feed", "line")
-                .agg(F.count(F.lit(1)).alias("n"),
-                     F.max(F.when(F.col("status") == F.lit(VALID),
-                                  F.struct("index_code", "ticker"))).alias("pair")))
+    indexes = read_table(spark, root, "indexes", "index_code")
+    per_line = (visible_lines(spark, root, "feed").groupBy("feed", "line")
+                .agg(F.count(F.lit(1)).alias("n")))
     lines = (per_line.groupBy("feed")
              .agg(F.sum("n").alias("lines_read"),
                   F.count(F.lit(1)).alias("distinct_lines")))
-    pairs = (per_line.where(F.col("pair").isNotNull())
-             .select("feed", "pair").distinct()
+    # Each distinct (feed, line) is validated once.
+    pairs = (valid_lines(per_line.select("feed", "line"), indexes)
+             .select("feed", "index_code", "ticker").distinct()
              .groupBy("feed").agg(F.count(F.lit(1)).alias("clean_pairs")))
     zero = F.lit(0).cast("bigint")
     out = files.join(lines, "feed", "left").join(pairs, "feed", "left")
