@@ -151,3 +151,19 @@ def test_dedup_against_with_broadcast(spark):
     assert sorted(map(tuple, dedup_against(a, k, broadcast_known=True).collect()), key=repr) == \
         sorted([("x",), (None,)], key=repr)
     assert sorted(map(tuple, dedup_against(a, k, null_safe=True).collect())) == [("x",)]
+
+
+def test_command_line_exit_codes(workdir):
+    import subprocess
+    import sys
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    src = make(os.path.join(workdir, "in"), {"a": b"b\na\nb\n"})
+    out = os.path.join(workdir, "out")
+    env = dict(os.environ, PYTHONPATH=repo)
+    run = lambda *args: subprocess.run([sys.executable, "-m", "linefold.jobs.merge_files", *args],
+                                       env=env, capture_output=True, timeout=300)
+    assert run(out, src).returncode == 0
+    data, parts = merged_bytes(out)
+    assert data == b"a\t\nb\t\n" and parts == 1
+    assert run(out, src).returncode == 1
+    assert run(os.path.join(workdir, "out2"), os.path.join(workdir, "missing")).returncode == 1
