@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 from linefold.llm.arrays import IS_SPACE
 
 #: Pieces remembered by a worker.
-REMEMBERED = 400_000
+REMEMBERED = 1_200_000
 
 #: White space as the tokenizer's split pattern sees it.
 SPACE = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -110,7 +111,7 @@ def token_ids(content: str) -> Memory:
 
         def learn(new: list[str]) -> list[bytes]:
             found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
+            return [array("I", x.ids).tobytes() for x in found]
 
         return Memory(learn)
 
