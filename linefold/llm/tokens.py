@@ -135,12 +135,11 @@ class PrefixCounter:
         self.longest = max(map(len, self.vocabulary))
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.apart: dict[tuple[str, str], bool] = {}
-        self.units: dict[str, list[int]] = {}
 
     def stay_apart(self, left: str, right: str) -> bool:
         known = self.apart.get((left, right))
         if known is None:
-            if len(self.apart) > 4 * REMEMBERED:
+            if len(self.apart) > REMEMBERED // 4:
                 self.apart.clear()
             found = [x.value for x in self.model.tokenize(left + right)]
             known = self.apart[left, right] = found == ([left, right] if left else [right])
@@ -148,9 +147,6 @@ class PrefixCounter:
 
     def unit(self, symbols: str) -> list[int]:
         """Counts after each byte of a string that the tokenizer never splits beforehand."""
-        known = self.units.get(symbols)
-        if known is not None:
-            return known
         counts, last = [0], [""]
         for end in range(1, len(symbols) + 1):
             for start in range(max(0, end - self.longest), end):
@@ -159,9 +155,6 @@ class PrefixCounter:
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
-        if len(self.units) > REMEMBERED:
-            self.units.clear()
-        self.units[symbols] = counts
         return counts
 
     def piece(self, text: str) -> bytes:
