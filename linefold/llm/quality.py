@@ -1,0 +1,137 @@
+"""Quality rules: plain counts, and likeness to trusted documents.
+
+The likeness of a text is the mean, over its hashed byte n-grams, of the
+log-ratio between their frequency in trusted documents and in the whole
+corpus.  Every text is held against the same threshold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from linefold.llm.arrays import IS_SPACE, RangeHash, Words, mix, slices, text_column
+from linefold.llm.ngrams import BUCKETS, buckets, count_by_class
+from linefold.sources.tables import read_table
+
+GRAM_BYTES = 4
+#: Least mean log-ratio of a text that is kept.
+THRESHOLD = -0.1
+MIN_WORDS = 20
+MAX_REPEATED_PERCENT = 30
+REPEAT_WORDS = 8
+
+SYMBOL = np.zeros(256, dtype=np.int64)
+SYMBOL[list(b"#*$%&|<>")] = 1
+NOT_LINE = np.zeros(256, dtype=bool)
+NOT_LINE[10] = True
+#: The count columns of ``judge_quality``, in order.
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+
+
+def _by_trust(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
+    data, offsets = text_column(batch.column("text"))
+    trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
+    for a, b in slices(offsets):
+        part = data[offsets[a]:offsets[b]]
+        found = buckets(part, GRAM_BYTES)
+        mine = np.repeat(trusted[a:b], np.diff(offsets[a:b + 1]))[:len(found)]
+        yield "trusted", found[mine]
+        yield "all", found
+
+
+def learn_ratios(docs: DataFrame) -> np.ndarray:
+    """The log-ratio of each bucket, from text and trusted; 0 if nothing is trusted."""
+    counts = count_by_class(docs, "trusted", _by_trust)
+    trusted, everything = (counts.get(x, np.zeros(BUCKETS)) for x in ("trusted", "all"))
+    if not trusted.any():
+        return np.zeros(BUCKETS, dtype=np.float32)
+    ratio = lambda x: (x + 1) / (x.sum() + BUCKETS)
+    return np.log(ratio(trusted) / ratio(everything)).astype(np.float32)
+
+
+def _earlier_equals(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each item, whether its text has an equal one, and an equal one before it."""
+    keys = mix(hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    order = np.argsort(keys, kind="stable")
+    same = np.diff(keys[order]) == 0
+    before, twice = np.zeros((2, len(keys)), dtype=bool)
+    before[order[1:]] = same
+    twice[order[1:]] = same
+    twice[order[:-1]] |= same
+    return twice, before
+
+
+def text_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """Words, characters in words, symbols, repeated lines and words in repeated windows."""
+    n = len(offsets) - 1
+    words = Words(data, offsets)
+    total = lambda x: np.diff(np.append(0, np.cumsum(x, dtype=np.int64))[offsets])
+    hashes = RangeHash(words.hashes(data))
+    owner = np.repeat(np.arange(n), np.diff(words.first))
+    start = np.flatnonzero(np.arange(len(words)) + REPEAT_WORDS <= words.first[1:][owner])
+    twice, _ = _earlier_equals(hashes.ranges(start, start + REPEAT_WORDS), owner[start])
+    covered = np.zeros(len(words) + 1, dtype=np.int64)
+    np.add.at(covered, start[twice], 1)
+    np.add.at(covered, start[twice] + REPEAT_WORDS, -1)
+    lines = Words(data, offsets, NOT_LINE)
+    filled = np.append(0, np.cumsum(~IS_SPACE[data]))
+    used = filled[lines.end] > filled[lines.start]
+    line_owner = np.repeat(np.arange(n), np.diff(lines.first))[used]
+    _, before = _earlier_equals(lines.hashes(data)[used], line_owner)
+    repeated = owner[np.cumsum(covered[:-1]) > 0]
+    return {"n_words": np.diff(words.first),
+            "word_chars": total(~IS_SPACE[data] & ((data & 0xC0) != 0x80)),
+            "n_symbols": total(SYMBOL[data]),
+            "n_dup_lines": np.bincount(line_owner[before], minlength=n),
+            "n_repeat_words": np.bincount(repeated, minlength=n)}
+
+
+def _judge(ratios: np.ndarray):
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_column(batch.column("text"))
+            for a, b in slices(offsets):
+                part, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
+                score = np.append(0, np.cumsum(ratios[buckets(part, GRAM_BYTES)], dtype=float))
+                last = np.maximum(np.minimum(cuts[1:] - GRAM_BYTES + 1, len(score) - 1), cuts[:-1])
+                first = np.minimum(cuts[:-1], len(score) - 1)
+                last = np.minimum(last, len(score) - 1)
+                likeness = (score[last] - score[first]) / np.maximum(last - first, 1)
+                yield pa.RecordBatch.from_pydict(
+                    {"doc_id": batch.column("doc_id").slice(a, b - a)}
+                    | text_counts(part, cuts) | {"likeness": likeness})
+
+    return task
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Counts, likeness to trusted documents and verdict for each row of ``docs``.
+
+    ``trusted_ids`` lists the doc_id of trusted documents.  Returns doc_id, the
+    columns of COUNTS, likeness, base_failed (too few words, or too many of
+    them in repeated windows) and kept.  A null text has no words and fails.
+    If nothing is trusted, the counts alone decide.
+    """
+    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    flagged = docs.select("doc_id", "text").join(ids, "doc_id", "left")
+    ratios = learn_ratios(flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    counts = ", ".join(f"{x} long" for x in COUNTS)
+    failed = ((F.col("n_words") < MIN_WORDS)
+              | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
+    return (docs.select("doc_id", "text")
+            .mapInArrow(_judge(ratios), f"doc_id {id_type}, {counts}, likeness double")
+            .withColumn("base_failed", failed)
+            .withColumn("kept", ~failed & (F.col("likeness") >= threshold)))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality verdicts for all documents; those labelled good and not toxic are trusted."""
+    labels = read_table(spark, root, "labels")
+    return judge_quality(read_table(spark, root, "documents"),
+                         labels.where("quality = 1 AND coalesce(toxic, 0) = 0"))
