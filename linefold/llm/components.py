@@ -13,7 +13,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     both = links.union(links.select("b", "a")).toDF("node", "near")
     least = both.groupBy("node").agg(F.least(F.min("near"), F.col("node")).alias("least"))
     return (both.where("near > node").join(least, "node")
-            .select(F.col("near").alias("a"), F.col("least").alias("b")).distinct())
+            .select(F.col("near").alias("a"), F.col("least").alias("b")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -27,18 +27,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     """The least id that each linked id is connected with: id, component.
 
     ``links`` has the columns a and b, in any order and number.  Every round
-    is checkpointed in the shared folder, and rounds end when none changes a
-    link.  Ids without a link are not returned.
+    is checkpointed in the shared folder.  Rounds end when the links are stars:
+    each id has one link, to an id that has none itself.  Ids without a link
+    are not returned.
     """
     checkpoint_root(links.sparkSession)
-    links = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-             .where("a > b").distinct().checkpoint())
-    state = None
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
     while True:
         links = _small_star(_large_star(links)).checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = (links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+                .union(links.select("b", F.lit(0), F.lit(1)))
+                .groupBy("id").agg(F.sum("up").alias("up"), F.max("down").alias("down")))
+        if ends.where("up > 1 OR up = 1 AND down = 1").isEmpty():
             break
-        state = now
-    ends = links.select("b").distinct().select(F.col("b").alias("id"), F.col("b").alias("component"))
-    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(ends)
+    heads = ends.where("up = 0").select("id", F.col("id").alias("component"))
+    return links.select(F.col("a").alias("id"), F.col("b").alias("component")).union(heads)
