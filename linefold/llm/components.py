@@ -32,7 +32,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     are not returned.
     """
     checkpoint_root(links.sparkSession)
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
+    links = (links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+             .where("a > b").checkpoint())
     while True:
         links = _small_star(_large_star(links)).checkpoint()
         ends = (links.select(F.col("a").alias("id"), F.lit(1).alias("up"), F.lit(0).alias("down"))
