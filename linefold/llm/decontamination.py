@@ -30,15 +30,37 @@ def words_of(text: str) -> Column:
     return F.filter(F.split(lowered, SEPARATORS), lambda x: x != "")
 
 
+def with_window_hashes(rows: DataFrame, size: int) -> DataFrame:
+    """Add hashes: one for each window of ``size`` neighbours in the column words.
+
+    Hashes of 1, 2, 4 and 8 neighbours are combined from the ones before, so
+    a window costs a few steps, however long it is.
+    """
+    rows = rows.withColumn("hash_1", F.transform("words", lambda x: F.xxhash64(x)))
+    joined = lambda left, right, gap: F.zip_with(
+        left, F.expr(f"slice({right}, {gap + 1}, greatest(size(words), 0))"),
+        lambda x, y: F.xxhash64(x, y))
+    have = 1
+    while 2 * have <= size:
+        rows = rows.withColumn(f"hash_{2 * have}", joined(f"hash_{have}", f"hash_{have}", have))
+        have *= 2
+    hashes, part = f"hash_{have}", have
+    while have < size:
+        part //= 2
+        if have + part <= size:
+            rows = rows.withColumn("hash_all", joined(hashes, f"hash_{part}", have))
+            hashes, have = "hash_all", have + part
+    return rows.withColumn("hashes", F.expr(f"slice({hashes}, 1, size(words) - {size - 1})"))
+
+
 def benchmark_windows(items: DataFrame) -> DataFrame:
-    """Each distinct window of the items: hash, size, window and the item_ids it is from."""
+    """Each distinct window of the items: size, window and the item_ids it is from."""
     worded = items.select("item_id", words_of("text").alias("words")).where("size(words) > 0")
     sized = worded.withColumn("size", F.least(F.size("words"), F.lit(WINDOW_WORDS)))
     found = sized.select("item_id", "size", F.explode(F.expr(
         "transform(sequence(1, size(words) - size + 1), i -> slice(words, i, size))")).alias("window"))
-    return (found.groupBy("size", "window").agg(F.collect_set(F.col("item_id").cast("string"))
-                                                .alias("items"))
-            .withColumn("hash", F.xxhash64("window")))
+    return found.groupBy("size", "window").agg(
+        F.collect_set(F.col("item_id").cast("string")).alias("items"))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
@@ -53,24 +75,22 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     docs = docs.drop("n_words", "n_hit", "item_ids", "contaminated")
     windows = benchmark_windows(items)
     sizes = windows.groupBy("size").count().collect()  # one row for each size up to 10
-    if sum(r["count"] for r in sizes) <= MAX_SENT_WINDOWS:
-        windows = F.broadcast(windows)
+    few = sum(r["count"] for r in sizes) <= MAX_SENT_WINDOWS
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), words_of("text").alias("words"))
     hits = None
     for size in sorted(r["size"] for r in sizes) or [WINDOW_WORDS]:
-        starts = f"sequence(1, size(words) - {size - 1})"
-        hashes = F.expr(f"transform({starts}, i -> xxhash64(slice(words, i, {size})))")
-        found = (keyed.where(F.size("words") >= size)
-                 .select("row_key", "words", F.posexplode(hashes).alias("at", "hash"))
-                 .join(windows.where(F.col("size") == size), "hash")
+        known = (with_window_hashes(windows.where(F.col("size") == size)
+                                    .withColumn("words", F.col("window")), size)
+                 .select(F.col("hashes")[0].alias("hash"), "window", "items"))
+        found = (with_window_hashes(keyed.where(F.size("words") >= size), size)
+                 .select("row_key", "words", F.posexplode("hashes").alias("at", "hash"))
+                 .join(F.broadcast(known) if few else known, "hash")
                  .where(F.expr(f"slice(words, at + 1, {size}) = window"))
                  .select("row_key", "items", F.expr(f"sequence(at, at + {size - 1})").alias("hit")))
         hits = found if hits is None else hits.unionByName(found)
-    words_hit = (hits.select("row_key", F.explode("hit").alias("at")).distinct()
-                 .groupBy("row_key").agg(F.count("*").alias("n_hit")))
-    items_hit = (hits.select("row_key", F.explode("items").alias("item")).distinct()
-                 .groupBy("row_key").agg(F.sort_array(F.collect_list("item")).alias("item_ids")))
-    leaks = words_hit.join(items_hit, "row_key")
+    distinct = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
+    leaks = hits.groupBy("row_key").agg(F.size(distinct("hit")).alias("n_hit"),
+                                        F.sort_array(distinct("items")).alias("item_ids"))
     counted = docs.select("*", F.xxhash64("doc_id", "text").alias("row_key"),
                           F.coalesce(F.size(words_of("text")), F.lit(0)).alias("n_words"))
     return (counted.join(leaks, "row_key", "left")
