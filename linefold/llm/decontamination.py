@@ -50,7 +50,7 @@ def with_window_hashes(rows: DataFrame, size: int) -> DataFrame:
         if have + part <= size:
             rows = rows.withColumn("hash_all", joined(hashes, f"hash_{part}", have))
             hashes, have = "hash_all", have + part
-    return rows.withColumn("hashes", F.expr(f"slice({hashes}, 1, size(words) - {size - 1})"))
+    return rows.withColumn("hashes", F.expr(f"slice({hashes}, 1, greatest(size(words) - {size - 1}, 0))"))
 
 
 def benchmark_windows(items: DataFrame) -> DataFrame:
