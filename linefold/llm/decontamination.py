@@ -82,8 +82,9 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         known = (with_window_hashes(windows.where(F.col("size") == size)
                                     .withColumn("words", F.col("window")), size)
                  .select(F.col("hashes")[0].alias("hash"), "window", "items"))
-        found = (with_window_hashes(keyed.where(F.size("words") >= size), size)
-                 .select("row_key", "words", F.posexplode("hashes").alias("at", "hash"))
+        # The outer form spares a filter on empty lists, which would work out all hashes twice.
+        found = (with_window_hashes(keyed, size)
+                 .select("row_key", "words", F.posexplode_outer("hashes").alias("at", "hash"))
                  .join(F.broadcast(known) if few else known, "hash")
                  .where(F.expr(f"slice(words, at + 1, {size}) = window"))
                  .select("row_key", "items", F.expr(f"sequence(at, at + {size - 1})").alias("hit")))
