@@ -23,19 +23,35 @@ from pyspark.sql import functions as F
 from linefold.sinks.commit import write_once
 
 
-def _runs(spark: SparkSession, folder: str) -> DataFrame | None:
-    """Rows of all committed runs under ``folder`` (run=<label> subfolders)."""
+def _committed(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Label and path of every committed run under ``folder`` (run=<label> subfolders)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
-        return None
-    done = [st.getPath().toString() for st in fs.listStatus(path)
+        return {}
+    return {st.getPath().getName().removeprefix("run="): st.getPath().toString()
+            for st in fs.listStatus(path)
             if st.getPath().getName().startswith("run=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    if not done:
-        return None
-    return spark.read.option("basePath", folder).parquet(*done).drop("run")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))}
+
+
+def _runs(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Rows of all committed runs under ``folder``."""
+    done = _committed(spark, folder)
+    return spark.read.parquet(*done.values()) if done else None
+
+
+def _merge_claimed(spark: SparkSession, lines: DataFrame, state: str) -> None:
+    """Merge the lines of every run whose files were claimed but not merged yet."""
+    claims = _committed(spark, f"{state}/processed")
+    for label in sorted(claims.keys() - _committed(spark, f"{state}/lines").keys()):
+        batch = (lines.join(spark.read.parquet(claims[label]), "file_id")
+                 .groupBy("line").agg(F.min("first_month").alias("first_month")))
+        merged = _runs(spark, f"{state}/lines")
+        if merged is not None:
+            batch = batch.join(merged.select("line"), "line", "left_anti")
+        write_once(batch, f"{state}/lines/run={label}")
 
 
 def merge_run(spark: SparkSession, lines: DataFrame, files: DataFrame, state: str,
@@ -43,19 +59,20 @@ def merge_run(spark: SparkSession, lines: DataFrame, files: DataFrame, state: st
     """One run: merge the lines of ``files`` not processed before into the set.
 
     ``lines`` holds (file_id, line_no, line); ``files`` the files of this
-    period (file_id).
+    period (file_id).  A run first commits the list of files it claims and
+    then merges exactly these, so a run that stops in between is finished by
+    the next one, and files that arrive meanwhile, or for a period that ran
+    before, are claimed by a run of their own.
     """
-    processed = _runs(spark, f"{state}/processed")
+    _merge_claimed(spark, lines, state)
     todo = files.select("file_id").distinct()
+    processed = _runs(spark, f"{state}/processed")
     if processed is not None:
         todo = todo.join(processed, "file_id", "left_anti")
-    batch = lines.join(todo, "file_id", "left_semi").select("line").distinct()
-    merged = _runs(spark, f"{state}/lines")
-    if merged is not None:
-        batch = batch.join(merged.select("line"), "line", "left_anti")
-    added = batch.withColumn("first_month", F.lit(period_start))
-    write_once(added, f"{state}/lines/run={label}")
-    write_once(todo, f"{state}/processed/run={label}")
+    attempt = len(_committed(spark, f"{state}/processed"))
+    write_once(todo.withColumn("first_month", F.lit(period_start)),
+               f"{state}/processed/run={attempt:06d}-{label}")
+    _merge_claimed(spark, lines, state)
 
 
 def merged_set(spark: SparkSession, state: str) -> DataFrame:

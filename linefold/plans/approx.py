@@ -34,10 +34,14 @@ LSH_BANDS, LSH_ROWS = 32, 2
 
 
 def approx_distinct_line_count(spark: SparkSession, root: str) -> DataFrame:
-    """Exact line count and a HyperLogLog estimate of distinct lines."""
+    """Exact line count and a HyperLogLog estimate of distinct lines.
+
+    Two aggregates: in one, the exact count would give each line a sketch of its own.
+    """
     lines = visible_lines(spark, root, once=False)
-    return lines.agg(F.count_distinct("file_id", "line_no").alias("lines"),
-                     F.approx_count_distinct("line", HLL_RSD).cast("double").alias("distinct_est"))
+    total = lines.select(F.count_distinct("file_id", "line_no")).scalar()
+    return (lines.agg(F.approx_count_distinct("line", HLL_RSD).cast("double").alias("distinct_est"))
+            .select(total.alias("lines"), "distinct_est"))
 
 
 def approx_members_per_index(spark: SparkSession, root: str) -> DataFrame:

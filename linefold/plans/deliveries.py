@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linefold.functions.lines import utc_date
 from linefold.sources.tables import read_table
 
-SESSION_GAP = "6 hours"
+SESSION_GAP = "5 hours 59 minutes 59 seconds 999 milliseconds 999 microseconds"
 
 
 def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
@@ -48,15 +48,15 @@ FROM p WHERE day - prev - 1 >= 2
 def arrival_sessions(files: DataFrame) -> DataFrame:
     """Sessions of each feed's arrivals, split by six quiet hours.
 
-    Spark's session window is exactly this rule: a file joins a session when
-    it arrives less than the gap after the previous one, and the session
-    ends one gap after its last file.
+    A file joins a session when it arrives less than six hours after the
+    previous one.  Spark's session window also joins at exactly its gap, so
+    the gap is a microsecond shorter and the end is moved back.
     """
     sess = (files.groupBy("feed", F.session_window("received_at", SESSION_GAP).alias("s"))
             .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").alias("bytes")))
     return sess.select("feed", F.col("s.start").alias("session_start"),
-                       F.col("s.end").alias("session_end"), "files",
-                       F.col("bytes").cast("bigint").alias("bytes"))
+                       (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+                       "files", F.col("bytes").cast("bigint").alias("bytes"))
 
 
 def feed_sessions(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linefold.functions.lines import VALID, is_visible_path
 from linefold.operators.validate import classify
+from linefold.plans.deliveries import arrival_sessions
 from linefold.sinks.commit import write_once
 
 
@@ -115,53 +116,54 @@ def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.groupBy(*keys).agg(best.alias("r")).select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def _notices_once(spark: SparkSession, out: str) -> DataFrame:
+    return committed_batches(spark, out).dropDuplicates(["event_id"])
+
+
 def hourly_change_counts_stream(notices: DataFrame, out: str, checkpoint: str,
-                                lateness: str = "45 days",
                                 available_now: bool = False) -> StreamingQuery:
-    """ADD and DROP counts per index and hour of effective time.
+    """Collect what hourly ADD and DROP counts need, batch by batch.
 
-    The watermark on effective time keeps window and dedup state for
-    ``lateness``, the longest delay expected between a notice's effective
-    time and its arrival; windows are written in update mode, each batch to
-    its own folder.
+    Notices can arrive any time after they took effect, so no window is ever
+    closed: each batch stores its notices in a few narrow columns, and
+    ``read_hourly_change_counts`` counts them, each event_id once.
     """
-    ev = (notices.withWatermark("effective_at", lateness)
-          .dropDuplicatesWithinWatermark(["event_id"]))
-    counts = (ev.groupBy("index_code", F.window("effective_at", "1 hour").alias("w"))
-              .agg(F.count(F.when(F.col("action") == "ADD", 1)).alias("adds"),
-                   F.count(F.when(F.col("action") == "DROP", 1)).alias("drops"))
-              .select("index_code", F.col("w.start").alias("window_start"), "adds", "drops"))
-    sink = _per_batch(out, lambda b, _: b)
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    sink = _per_batch(out, lambda b, _: b.select("event_id", "index_code", "action", "effective_at")
+                      .dropDuplicates(["event_id"]))
+    return _start(notices.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_hourly_change_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _latest_rows(committed_batches(spark, out), ["index_code", "window_start"])
+    """ADD and DROP counts per index and hour of effective time."""
+    return (_notices_once(spark, out)
+            .groupBy("index_code", F.window("effective_at", "1 hour").alias("w"))
+            .agg(F.count(F.when(F.col("action") == "ADD", 1)).alias("adds"),
+                 F.count(F.when(F.col("action") == "DROP", 1)).alias("drops"))
+            .select("index_code", F.col("w.start").alias("window_start"), "adds", "drops"))
 
 
 def sliding_change_counts_stream(notices: DataFrame, out: str, checkpoint: str,
-                                 lateness: str = "45 days",
                                  available_now: bool = False) -> StreamingQuery:
-    """Notices and distinct tickers per index over one-day windows of
-    publication time sliding every six hours (update mode, one folder per
-    batch)."""
-    ev = (notices.withWatermark("published_at", lateness)
-          .dropDuplicatesWithinWatermark(["event_id"]))
-    counts = (ev.groupBy("index_code", F.window("published_at", "24 hours", "6 hours").alias("w"))
-              .agg(F.count(F.lit(1)).alias("notices"),
-                   F.size(F.collect_set("ticker")).cast("long").alias("tickers"))
-              .select("index_code", F.col("w.start").alias("window_start"), "notices", "tickers"))
-    sink = _per_batch(out, lambda b, _: b)
-    return _start(counts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    """Collect what sliding counts need, batch by batch, however late it comes."""
+    sink = _per_batch(out, lambda b, _: b.select("event_id", "index_code", "ticker", "published_at")
+                      .dropDuplicates(["event_id"]))
+    return _start(notices.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_sliding_change_counts(spark: SparkSession, out: str) -> DataFrame:
-    return _latest_rows(committed_batches(spark, out), ["index_code", "window_start"])
+    """Notices and distinct tickers per index over one-day windows of
+    publication time sliding every six hours."""
+    return (_notices_once(spark, out)
+            .groupBy("index_code", F.window("published_at", "24 hours", "6 hours").alias("w"), "ticker")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("index_code", "w")
+            .agg(F.sum("n").alias("notices"), F.count("ticker").alias("tickers"))
+            .select("index_code", F.col("w.start").alias("window_start"), "notices", "tickers"))
 
 
 # ------------------------------------------------------------ arrival sessions
 
-def arrival_sessions_stream(files: DataFrame, out: str, checkpoint: str, gap: str = "6 hours",
+def arrival_sessions_stream(files: DataFrame, out: str, checkpoint: str,
                             available_now: bool = False) -> StreamingQuery:
     """Sessions of file arrivals per feed, kept current batch by batch.
 
@@ -177,10 +179,7 @@ def arrival_sessions_stream(files: DataFrame, out: str, checkpoint: str, gap: st
         seen = committed_batches(spark, f"{out}/arrivals", before=batch_id + 1)
         touched = arrivals.select("feed").distinct()
         mine = seen.join(F.broadcast(touched), "feed", "left_semi").dropDuplicates(["file_id"])
-        sess = (mine.groupBy("feed", F.session_window("received_at", gap).alias("s"))
-                .agg(F.count(F.lit(1)).alias("files"), F.sum("size_bytes").cast("long").alias("bytes")))
-        return sess.select("feed", F.col("s.start").alias("session_start"),
-                           F.col("s.end").alias("session_end"), "files", "bytes")
+        return arrival_sessions(mine)
 
     sink = _per_batch(f"{out}/sessions", step)
     return _start(files.writeStream.foreachBatch(sink), checkpoint, available_now)

@@ -68,3 +68,10 @@ def test_partition_folders_sorted(spark, sf001, workdir):
         for f in sorted(glob.glob(os.path.join(out, d, "part-*"))):
             lines.extend(open(f, "rb").read().split(b"\n")[:-1])
         assert lines == sorted(lines) and len(lines) == len(set(lines))
+
+
+def test_shards_return_lines_as_stored(spark, sf0001, workdir):
+    got = x.sorted_shards(spark, sf0001, path=os.path.join(workdir, "shards"))
+    from linefold.sources.tables import visible_lines
+    want = visible_lines(spark, sf0001, once=False).select("line").distinct()
+    assert sorted(r.line for r in got.collect()) == sorted(r.line for r in want.collect())

@@ -3,6 +3,8 @@ import os
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from linefold.jobs.incremental import merge_run, merged_set
 from linefold.plans import incremental
 from tests.oracle import assert_same
@@ -36,3 +38,18 @@ def test_rerun_and_stop_change_nothing(spark, workdir):
     assert once == again
     assert once == [("a", dt.date(2026, 1, 1)), ("b", dt.date(2026, 1, 1)),
                     ("c", dt.date(2026, 2, 1)), ("d", dt.date(2026, 2, 1))]
+
+
+def test_late_files_are_merged(spark, workdir):
+    state = os.path.join(workdir, "state")
+    lines = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (3, 1, "c")],
+                                  "file_id long, line_no long, line string")
+    files = lambda *ids: spark.createDataFrame([(i,) for i in ids], "file_id long")
+    month = dt.date(2026, 1, 1)
+    # A stopped run: its files are claimed, its lines are not merged yet.
+    files(1).withColumn("first_month", F.lit(month)).write.parquet(
+        f"{state}/processed/run=000000-2026-01")
+    merge_run(spark, lines, files(1, 2), state, "2026-01", month)
+    assert sorted(r.line for r in merged_set(spark, state).collect()) == ["a", "b"]
+    merge_run(spark, lines, files(1, 2, 3), state, "2026-01", month)  # the month runs again
+    assert sorted(r.line for r in merged_set(spark, state).collect()) == ["a", "b", "c"]

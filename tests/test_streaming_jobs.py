@@ -102,3 +102,29 @@ def test_upsert_stream_matches_batch(spark, workdir):
         F.col("ticker").isNotNull()).dropDuplicates(["event_id"])
     want = sorted(map(tuple, apply_notices(table, every).collect()), key=repr)
     assert got == want
+
+
+def test_files_exactly_six_hours_apart_are_two_sessions(spark):
+    from linefold.plans.deliveries import arrival_sessions
+    rows = [("a", T0, 1), ("a", T0 + dt.timedelta(hours=6), 2),
+            ("a", T0 + dt.timedelta(hours=12, microseconds=-1), 4)]
+    got = arrival_sessions(spark.createDataFrame(
+        rows, "feed string, received_at timestamp, size_bytes long"))
+    length = F.unix_micros("session_end") - F.unix_micros("session_start")
+    six = 6 * 3600 * 10**6
+    assert sorted(map(tuple, got.select("files", "bytes", length).collect())) == [
+        (1, 1, six), (2, 6, 2 * six - 1)]
+
+
+def test_very_late_notices_are_counted(spark, workdir):
+    source, out, ckpt = (os.path.join(workdir, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(source)
+    schema = "event_id long, index_code string, action string, effective_at timestamp"
+    start = lambda s: jobs.hourly_change_counts_stream(s, out, ckpt, available_now=True)
+    land(spark, [(1, "240", "ADD", T0)], schema, source, 0)
+    run(spark, source, schema, start)
+    land(spark, [(1, "240", "ADD", T0), (2, "240", "DROP", T0 - dt.timedelta(days=400))],
+         schema, source, 1)
+    run(spark, source, schema, start)
+    got = jobs.read_hourly_change_counts(spark, out)
+    assert sorted((r.adds, r.drops) for r in got.collect()) == [(0, 1), (1, 0)]
