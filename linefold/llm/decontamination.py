@@ -92,11 +92,11 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     distinct = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
     leaks = hits.groupBy("row_key").agg(F.size(distinct("hit")).alias("n_hit"),
                                         F.sort_array(distinct("items")).alias("item_ids"))
-    counted = docs.select("*", F.xxhash64("doc_id", "text").alias("row_key"),
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    counted = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*columns).alias("row"),
                           F.coalesce(F.size(words_of("text")), F.lit(0)).alias("n_words"))
     return (counted.join(leaks, "row_key", "left")
-            .select(*[F.col(f"`{c}`") for c in docs.columns],
-                    F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"),
+            .select("row.*", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"),
                     F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
                     F.col("n_hit").isNotNull().alias("contaminated")))

@@ -95,14 +95,15 @@ def _predict(names: list[str], table: np.ndarray):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = np.array([*names, UNKNOWN], dtype=object)
         for batch in batches:
-            data, offsets = text_column(batch.column("lowered"))
+            *own, lowered, has_letter = batch.columns
+            data, offsets = text_column(lowered)
             for a, b in slices(offsets):
                 part, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
                 shares = mixtures(part, cuts, table) if names else np.zeros((b - a, 1))
-                known = (shares.max(axis=1) > 0) & batch.column("has_letter").slice(
+                known = (shares.max(axis=1) > 0) & has_letter.slice(
                     a, b - a).fill_null(False).to_numpy(zero_copy_only=False)
                 best = np.where(known, shares.argmax(axis=1), len(names))
-                columns = {n: batch.column(n).slice(a, b - a) for n in batch.schema.names[:-2]}
+                columns = {n: x.slice(a, b - a) for n, x in zip(batch.schema.names, own)}
                 yield pa.RecordBatch.from_pydict(columns | {
                     "lang_pred": pa.array(labels[best], pa.string()),
                     "score": np.where(known, np.minimum(shares.max(axis=1), 1), 0.0).astype(float),
