@@ -14,6 +14,8 @@ all out-of-fold scores together.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -22,8 +24,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.functions.lines import BLANK, MALFORMED, UNKNOWN_INDEX, VALID, file_name
+from linefold.functions.lines import MALFORMED
 from linefold.operators.validate import classify
+from linefold.session import scratch_path
 from linefold.sources.tables import lines_once, raw_lines, read_table
 
 # The model's inputs: how much of the file is dirty, and in which ways.
@@ -39,44 +42,27 @@ RAW_DIRT = {
     "extra_field": r"^[0-9]{3}\s*,[^,]*,",
 }
 FOLDS = 5
+# Reviewed files of the rarer label below which the AUC says nothing.
+LEAST_PER_LABEL = 5
+
+log = logging.getLogger(__name__)
 
 
 def file_features(spark: SparkSession, root: str) -> DataFrame:
     """One row per delivered file: its features and its review label (or NULL)."""
     indexes = read_table(spark, root, "indexes", "index_code")
     classified = classify(lines_once(raw_lines(spark, root)), indexes)
+    dirt = {"raw_dirty": ~F.col("line").rlike(CANONICAL),
+            "malformed_share": F.col("status") == MALFORMED,
+            **{name: F.col("line").rlike(pattern) for name, pattern in RAW_DIRT.items()}}
     per_file = classified.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.countDistinct("line").alias("distinct_lines"),
-        *[F.count(F.when(F.col("status") == F.lit(s), 1)).alias(s)
-          for s in (VALID, BLANK, MALFORMED, UNKNOWN_INDEX)],
-        F.count(F.when(~F.col("line").rlike(CANONICAL), 1)).alias("raw_dirty_n"),
-        *[F.count(F.when(F.col("line").rlike(p), 1)).alias(f"{k}_n") for k, p in RAW_DIRT.items()])
-    files = read_table(spark, root, "feed_files", "file_id", "feed", "path", "size_bytes",
-                       "codec", "manifest_lines", "review_status")
-    counts = ["lines", "distinct_lines", VALID, BLANK, MALFORMED, UNKNOWN_INDEX, "raw_dirty_n",
-              *[f"{k}_n" for k in RAW_DIRT]]
-    j = files.join(per_file, "file_id", "left").fillna(0, counts)
-    n = F.greatest(F.col("lines"), F.lit(1))
-    name = file_name("path")
-    return j.select(
-        "file_id", "feed", "review_status",
-        F.when(F.col("review_status") == "rejected", 1.0)
-         .when(F.col("review_status") == "accepted", 0.0).alias("label"),
-        F.log1p("lines").alias("log_lines"),
-        (F.col(VALID) / n).alias("valid_share"),
-        (F.col(BLANK) / n).alias("blank_share"),
-        (F.col(MALFORMED) / n).alias("malformed_share"),
-        (F.col(UNKNOWN_INDEX) / n).alias("unknown_share"),
-        (F.col("distinct_lines") / n).alias("distinct_share"),
-        F.log1p(F.coalesce("size_bytes", F.lit(0))).alias("log_size"),
-        (F.coalesce("size_bytes", F.lit(0)) / n).alias("bytes_per_line"),
-        F.col("manifest_lines").isNull().cast("double").alias("undeclared"),
-        F.coalesce(F.abs(F.col("manifest_lines") - F.col("lines")) / n, F.lit(0.0)).alias("manifest_gap"),
-        F.coalesce(F.col("codec") == "gzip", F.lit(False)).cast("double").alias("gzip"),
-        (name.startswith(".") | name.startswith("_")).cast("double").alias("hidden"),
-        (F.col("raw_dirty_n") / n).alias("raw_dirty"),
-        *[(F.col(f"{k}_n") / n).alias(k) for k in RAW_DIRT])
+        (F.count_distinct("line") / F.count("*")).alias("distinct_share"),
+        *[F.avg(found.cast("double")).alias(name) for name, found in dirt.items()])
+    files = read_table(spark, root, "feed_files", "file_id", "review_status")
+    label = F.when(F.col("review_status") == "rejected", 1.0).when(
+        F.col("review_status") == "accepted", 0.0)
+    return (files.join(per_file, "file_id", "left").fillna(0.0, FEATURES)
+            .select("file_id", label.alias("label"), *FEATURES))
 
 
 def _pipeline() -> Pipeline:
@@ -89,37 +75,47 @@ def _pipeline() -> Pipeline:
 def cross_validated_auc(reviewed: DataFrame, folds: int = FOLDS, seed: int = 7) -> float:
     """Pooled out-of-fold ROC AUC of the model on the reviewed files."""
     assigned = reviewed.withColumn("fold", F.pmod(F.xxhash64("file_id", F.lit(seed)), F.lit(folds)))
-    assigned = assigned.cache()
     scored = None
     for k in range(folds):
         train = assigned.where(F.col("fold") != k)
-        test = assigned.where(F.col("fold") == k)
-        if test.limit(1).count() == 0 or train.select("label").distinct().count() < 2:
+        if train.select("label").distinct().count() < 2:
             continue
-        part = _pipeline().fit(train).transform(test).select("label", "rawPrediction")
+        part = (_pipeline().fit(train).transform(assigned.where(F.col("fold") == k))
+                .select("label", "rawPrediction"))
         scored = part if scored is None else scored.unionByName(part)
-    assigned.unpersist()
-    if scored is None:
-        return float("nan")
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
     return evaluator.evaluate(scored)
 
 
-def rejection_scores(spark: SparkSession, root: str) -> tuple[DataFrame, float]:
-    """(scores of unreviewed files, cross-validated AUC on reviewed files)."""
-    feats = file_features(spark, root).cache()
-    reviewed = feats.where(F.col("label").isNotNull())
-    auc = cross_validated_auc(reviewed)
-    model = _pipeline().fit(reviewed)
-    unreviewed = feats.where(F.col("label").isNull())
-    scores = model.transform(unreviewed).select(
+def rejection_scores(spark: SparkSession, root: str) -> tuple[DataFrame, float | None]:
+    """Scores of the unreviewed files, and the cross-validated AUC on the reviewed ones.
+
+    The AUC is None with fewer than five reviewed files of either label.  With
+    one label alone, every file gets its probability; without any, 0.5.
+    """
+    path = scratch_path(spark, "file-features")
+    file_features(spark, root).write.parquet(path)
+    features = spark.read.parquet(path)
+    reviewed, unreviewed = features.where("label IS NOT NULL"), features.where("label IS NULL")
+    counts = {row["label"]: row["count"] for row in reviewed.groupBy("label").count().collect()}
+    if len(counts) < 2:
+        return unreviewed.select("file_id", F.lit(next(iter(counts), 0.5)).alias("p_rejected")), None
+    auc = cross_validated_auc(reviewed) if min(counts.values()) >= LEAST_PER_LABEL else None
+    scores = _pipeline().fit(reviewed).transform(unreviewed).select(
         "file_id", vector_to_array("probability")[1].alias("p_rejected"))
     return scores, auc
 
 
 def rejection_probabilities(spark: SparkSession, root: str) -> DataFrame:
-    """Chance of rejection for every file no operator has reviewed yet."""
+    """Chance of rejection for every file no operator has reviewed yet.
+
+    The scores and the model's quality (folds, auc) are written side by side,
+    as ``scores`` and ``quality`` in one new folder, which the log names.
+    """
     scores, auc = rejection_scores(spark, root)
-    spark.sparkContext.setJobDescription(f"file rejection model, cross-validated AUC {auc:.3f}")
-    return scores
+    folder = scratch_path(spark, "file-rejection")
+    scores.write.parquet(f"{folder}/scores")
+    spark.createDataFrame([(FOLDS, auc)], "folds int, auc double").write.parquet(f"{folder}/quality")
+    log.info("file rejection model in %s: cross-validated AUC %s", folder, auc)
+    return spark.read.parquet(f"{folder}/scores")

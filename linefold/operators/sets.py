@@ -53,7 +53,7 @@ def first_in_order(df: DataFrame, col: str, n: int,
 
 
 def dedup_against(df: DataFrame, known: DataFrame, on: list[str] | None = None,
-                  null_safe: bool = False, broadcast_known: bool = False) -> DataFrame:
+                  null_safe: bool = False) -> DataFrame:
     """Distinct records of ``df`` that ``known`` lacks (left anti join).
 
     ``on`` names the key columns (all columns of ``df`` by default) and must
@@ -62,15 +62,11 @@ def dedup_against(df: DataFrame, known: DataFrame, on: list[str] | None = None,
 
     The distinct step and the anti join use the same hash partitioning, so
     only ``known`` is shuffled for the join (or broadcast, when the planner
-    finds it small).  ``broadcast_known`` asks for a broadcast, granted only
-    after a row-count check of ``known``.
+    finds it small).
     """
     keys = on or df.columns
     left = df.select(*keys).distinct()
     right = known.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
-    if broadcast_known:
-        from linefold.sources.tables import bounded_broadcast
-        right = bounded_broadcast(right)
     conds: list[Column] = []
     for k in keys:
         lc, rc = left[k], right[f"__k_{k}"]

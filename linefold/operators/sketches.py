@@ -1,92 +1,44 @@
-"""Small-memory summaries: heavy hitters, Bloom filters, MinHash signatures.
-
-Each summary is built per task and merged across tasks, so the data is
-reduced before any shuffle and no task ever holds more than its own input
-batch plus the summary.
-"""
+"""Small-memory summaries: Bloom filters kept as tables, MinHash signatures."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def heavy_hitters(values: DataFrame, col: str, counters: int = 2000) -> DataFrame:
-    """Mergeable Misra-Gries summary: (value, low) with low <= true count.
-
-    Each task counts its values exactly, then keeps the ``counters`` largest
-    after subtracting the (counters+1)-th largest count from all; summed over
-    tasks, every estimate is short of the true count by at most
-    N / (counters + 1), and every value above that share survives.
-    """
-    def summarize(batches):
-        counts = None
-        for pdf in batches:
-            vc = pdf[col].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.sort_values(ascending=False)
-        cut = counts.iloc[counters] if len(counts) > counters else 0
-        kept = counts.iloc[:counters] - cut
-        kept = kept[kept > 0]
-        yield pd.DataFrame({col: kept.index.astype(object), "low": kept.values.astype("int64")})
-
-    schema = f"`{col}` string, low long"
-    partial = values.select(col).mapInPandas(summarize, schema)
-    return partial.groupBy(col).agg(F.sum("low").alias("low"))
+# Bits that a key sets in its word of the filter.
+BITS_PER_KEY = 6
 
 
-def key_hashes(key: Column) -> tuple[Column, Column]:
-    """Two independent 64-bit hashes of a key, computed in the JVM."""
-    return F.xxhash64(key, F.lit(1)), F.xxhash64(key, F.lit(2))
+def _word_and_bits(key: list[str], words: int) -> tuple[Column, Column]:
+    """The filter word a key belongs to, and the bits it sets there."""
+    picks = F.xxhash64(*key, F.lit(2))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"),
+                            F.shiftright(picks, 6 * i).bitwiseAND(63).cast("int"))
+            for i in range(BITS_PER_KEY)]
+    return F.pmod(F.xxhash64(*key, F.lit(1)), F.lit(words)), reduce(Column.bitwiseOR, bits)
 
 
-def bloom_positions(h1: np.ndarray, h2: np.ndarray, bits: int, hashes: int) -> np.ndarray:
-    """Bloom bit positions by double hashing: (h1 + i*h2) mod bits, i < hashes."""
-    a = h1.astype(np.int64).view(np.uint64)
-    b = h2.astype(np.int64).view(np.uint64) | np.uint64(1)
-    i = np.arange(hashes, dtype=np.uint64)
-    return ((a[:, None] + i[None, :] * b[:, None]) % np.uint64(bits)).astype(np.int64)
+def bloom_filter(keys: DataFrame, key: list[str], words: int) -> DataFrame:
+    """A Bloom filter of ``words`` 64-bit words, as rows (word, bits).
 
-
-def bloom_bits(keys: DataFrame, key: Column, bits: int, hashes: int) -> np.ndarray:
-    """The Bloom filter of ``key`` over ``keys`` as a numpy bool array.
-
-    Tasks set bits in 64-bit words and emit the non-zero words; words are
-    OR-combined by index across tasks, and only the filter itself (bits / 8
-    bytes) reaches the driver.
+    Every key lies in one word, so the filter is built by one aggregation and
+    asked by one join, whatever its size.  With two keys to a word, about one
+    unknown key in 2,000 is taken for a known one.
     """
-    words = (bits + 63) // 64
-    h1, h2 = key_hashes(key)
-
-    def build(batches):
-        acc = np.zeros(words, dtype=np.uint64)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pos = bloom_positions(pdf["h1"].to_numpy(), pdf["h2"].to_numpy(), bits, hashes).ravel()
-            np.bitwise_or.at(acc, pos // 64, np.uint64(1) << (pos % 64).astype(np.uint64))
-        nz = np.nonzero(acc)[0]
-        yield pd.DataFrame({"w": nz.astype("int64"), "bits": acc[nz].view(np.int64)})
-
-    hashed = keys.where(key.isNotNull()).select(h1.alias("h1"), h2.alias("h2"))
-    parts = hashed.mapInPandas(build, "w long, bits long")
-    merged = parts.groupBy("w").agg(F.bit_or("bits").alias("bits")).collect()
-    acc = np.zeros(words, dtype=np.uint64)
-    for r in merged:
-        acc[r["w"]] = np.int64(r["bits"]).view(np.uint64)
-    return np.unpackbits(acc.view(np.uint8), bitorder="little")[:bits].astype(bool)
-
-
-def bloom_size(n: int, fpp: float) -> tuple[int, int]:
-    """Bits and hash count for ``n`` keys at false-positive rate ``fpp``."""
-    n = max(n, 1)
-    bits = int(np.ceil(-n * np.log(fpp) / (np.log(2) ** 2)))
-    hashes = max(1, int(round(bits / n * np.log(2))))
-    return max(bits, 64), hashes
+    word, bits = _word_and_bits(key, words)
+    return keys.select(word.alias("word"), bits.alias("bits")).groupBy("word").agg(
+        F.bit_or("bits").alias("bits"))
+
+
+def in_bloom_filter(rows: DataFrame, key: list[str], table: DataFrame, words: int) -> DataFrame:
+    """``rows`` with ``maybe_known``: false only for keys the filter never got."""
+    word, bits = _word_and_bits(key, words)
+    asked = rows.withColumns({"word": word, "asked": bits})
+    known = F.coalesce(F.col("bits").bitwiseAND(F.col("asked")) == F.col("asked"), F.lit(False))
+    return (asked.join(table, "word", "left").withColumn("maybe_known", known)
+            .drop("word", "asked", "bits"))
 
 
 def minhash_columns(item: Column, count: int, seed: int = 17) -> list[Column]:

@@ -1,7 +1,7 @@
 """Line validation: status and cleaned pair for every delivered line.
 
-The index list is a bounded reference table (three-digit codes), so the code
-lookup is a broadcast hash join: lines never shuffle to be validated.
+The index list is a small reference table, so the planner broadcasts it by its
+size and lines need not shuffle to be validated.
 """
 
 from __future__ import annotations
@@ -11,14 +11,11 @@ from pyspark.sql import functions as F
 
 from linefold.functions.lines import (VALID, is_well_formed, line_status, pair_parts,
                                       pair_parts_unchecked, stripped_line)
-from linefold.sources.tables import bounded_broadcast
 
 
 def known_codes(indexes: DataFrame) -> DataFrame:
-    """The index list as a broadcast lookup (codes are unique in it)."""
-    codes = indexes.select(F.col("index_code").alias("__code")).withColumn("__known", F.lit(True))
-    files = ",".join(indexes.inputFiles())
-    return bounded_broadcast(codes, key=f"{files}#index_code")
+    """The index list as a lookup (codes are unique in it)."""
+    return indexes.select(F.col("index_code").alias("__code"), F.lit(True).alias("__known"))
 
 
 def classify(lines: DataFrame, indexes: DataFrame, line: str = "line") -> DataFrame:

@@ -9,25 +9,19 @@ from __future__ import annotations
 
 import random
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.operators.overlap import connected_components, cooccurrence, jaccard_pairs
 from linefold.operators.pairs import split_pairs
-from linefold.operators.sets import dedup_against
-from linefold.operators.sketches import (bloom_bits, bloom_positions, bloom_size,
-                                         heavy_hitters, key_hashes, minhash_columns)
+from linefold.operators.sketches import bloom_filter, in_bloom_filter, minhash_columns
 from linefold.plans.quality import VISIBLE_CLASSIFIED_SQL, clean_lines, clean_pairs
 from linefold.sources.tables import read_table, visible_lines
 
 # Relative standard error of the HyperLogLog++ distinct counts (1%).
 HLL_RSD = 0.01
-# Misra-Gries counters per task: estimates are within N / 2001 of the truth.
-HEAVY_HITTER_COUNTERS = 2000
-# Bloom filter false-positive rate and the largest key count it is built for.
-BLOOM_FPP = 0.001
-BLOOM_MAX_KEYS = 50_000_000
+# Lines the frequency sketch tracks: estimates are within 0.03% of all lines.
+TRACKED_LINES = 10_000
 # MinHash LSH: bands x rows per band; a pair at Jaccard 0.5 becomes a
 # candidate with probability 1 - (1 - 0.5**2)**32 > 0.9999.
 LSH_BANDS, LSH_ROWS = 32, 2
@@ -52,18 +46,15 @@ def approx_members_per_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_heavy_lines(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
-    """Raw lines making up at least ``share`` of all lines, with estimates.
+    """Raw lines making up at least ``share`` of all lines, with estimated counts.
 
-    A line is reported when its lower bound reaches share*N minus the
-    summary error, so every line at or above the share appears and none
-    below share*N - 2*error; estimates are centred within error/2.
+    The sketch never counts a line too low, so no line at the share is missed.
     """
-    lines = visible_lines(spark, root).select("line")
-    total = lines.select(F.count(F.lit(1)).cast("double")).scalar()
-    err = total / F.lit(HEAVY_HITTER_COUNTERS + 1)
-    summary = heavy_hitters(lines, "line", HEAVY_HITTER_COUNTERS)
-    return (summary.where(F.col("low") >= total * F.lit(share) - err)
-            .select("line", (F.col("low") + err / 2).alias("occurrences_est")))
+    top = F.expr(f"approx_top_k(line, {int(2 / share)}, {TRACKED_LINES})")
+    found = visible_lines(spark, root).agg(F.count("*").alias("total"), top.alias("top"))
+    return (found.select("total", F.inline("top"))
+            .where(F.col("count") >= F.col("total") * share)
+            .select(F.col("item").alias("line"), F.col("count").cast("double").alias("occurrences_est")))
 
 
 def pair_overlaps(spark: SparkSession, root: str) -> DataFrame:
@@ -113,55 +104,41 @@ def similar_index_pairs(spark: SparkSession, root: str, threshold: float = 0.5)
 
     Each index gets a MinHash signature (one min per hash function, a
     map-side aggregate); codes sharing a band bucket become candidates.
-    Candidates are then scored with the exact shared-member counts, which
-    are counted per ticker inside tasks (no pairing of member rows), so the
-    estimate returned for a candidate is its exact Jaccard and pairs below
-    the threshold never appear.
+    Shared members are counted for the candidates only, so the estimate
+    returned is exact and pairs below the threshold never appear.
     """
     pairs = clean_pairs(spark, root)
     k = LSH_BANDS * LSH_ROWS
     hashed = pairs.select("index_code", *[h.alias(f"h{i}") for i, h in
                                           enumerate(minhash_columns(F.col("ticker"), k))])
-    sig = hashed.groupBy("index_code").agg(*[F.min(f"h{i}").alias(f"m{i}") for i in range(k)])
-    buckets = sig.select("index_code", F.explode(F.array(*[
-        F.concat_ws(":", F.lit(b), F.xxhash64(*[F.col(f"m{b * LSH_ROWS + r}") for r in range(LSH_ROWS)]))
-        for b in range(LSH_BANDS)])).alias("bucket"))
-    cands = cooccurrence(buckets, "index_code", "bucket").select(
-        F.lpad(F.col("key_a").cast("string"), 3, "0").alias("code_a"),
-        F.lpad(F.col("key_b").cast("string"), 3, "0").alias("code_b"))
-    scored = jaccard_pairs(pairs, "index_code", "ticker").join(cands, ["code_a", "code_b"], "left_semi")
-    return (scored.where(F.col("jaccard") >= threshold)
-            .select("code_a", "code_b", F.col("jaccard").alias("jaccard_est")))
+    sig = hashed.groupBy("index_code").agg(F.count("*").alias("n"),
+                                           *[F.min(f"h{i}").alias(f"m{i}") for i in range(k)])
+    buckets = sig.select("index_code", "n", F.posexplode(F.array(*[
+        F.xxhash64(*[F.col(f"m{b * LSH_ROWS + r}") for r in range(LSH_ROWS)])
+        for b in range(LSH_BANDS)])).alias("band", "bucket"))
+    near = (buckets.toDF("code_a", "n_a", "band", "bucket")
+            .join(buckets.toDF("code_b", "n_b", "band", "bucket"), ["band", "bucket"])
+            .where("code_a < code_b").select("code_a", "code_b", "n_a", "n_b").distinct())
+    shared = (near.join(pairs.toDF("code_a", "ticker"), "code_a")
+              .join(pairs.toDF("code_b", "ticker"), ["code_b", "ticker"])
+              .groupBy("code_a", "code_b", "n_a", "n_b").agg(F.count("*").alias("shared")))
+    jaccard = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
+    return (shared.select("code_a", "code_b", jaccard.alias("jaccard_est"))
+            .where(F.col("jaccard_est") >= threshold))
 
 
 def bloom_missing_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Distinct split pairs membership lacks, tested against a Bloom filter.
 
     A pair the filter does not contain is certainly unknown, so every row
-    returned is right; a false positive only loses a row (rate 0.1%).  The
-    filter is built only when the known key count is within its bound;
-    beyond it the exact anti join runs instead.
+    returned is right; a false positive only loses a row (about one in 2,000).
     """
     batch = split_pairs(visible_lines(spark, root, once=False)).distinct()
-    known = read_table(spark, root, "membership", "index_code", "ticker").select(
-        F.concat(F.col("index_code"), F.lit("\u0000"), F.col("ticker")).alias("key")).distinct()
-    n = known.limit(BLOOM_MAX_KEYS + 1).count()
-    if n > BLOOM_MAX_KEYS:
-        k2 = read_table(spark, root, "membership", "index_code", "ticker").select(
-            F.col("index_code").alias("group_id"), F.col("ticker").alias("member"))
-        return dedup_against(batch, k2, ["group_id", "member"])
-    bits, hashes = bloom_size(n, BLOOM_FPP)
-    filt = spark.sparkContext.broadcast(bloom_bits(known, F.col("key"), bits, hashes))
-
-    @F.pandas_udf("boolean")
-    def maybe_known(h1: pd.Series, h2: pd.Series) -> pd.Series:
-        pos = bloom_positions(h1.to_numpy(), h2.to_numpy(), bits, hashes)
-        return pd.Series(filt.value[pos].all(axis=1), index=h1.index)
-
-    key = F.concat(F.col("group_id"), F.lit("\u0000"), F.col("member"))
-    h1, h2 = key_hashes(key)
-    tested = batch.where(F.col("member").isNull() | ~maybe_known(h1, h2))
-    return tested.select("group_id", "member")
+    known = read_table(spark, root, "membership", "index_code", "ticker").dropna().distinct()
+    words = known.count() // 2 + 1
+    table = bloom_filter(known, ["index_code", "ticker"], words)
+    seen = in_bloom_filter(batch, ["group_id", "member"], table, words)
+    return seen.where("member IS NULL OR NOT maybe_known").select("group_id", "member")
 
 
 def file_size_quantiles(spark: SparkSession, root: str) -> DataFrame:

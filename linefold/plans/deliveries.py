@@ -1,4 +1,4 @@
-"""Jobs over the delivery log (feed_files): gaps and arrival sessions."""
+"""Jobs over the delivery log (feed_files): gaps, arrival sessions and notice lags."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.functions.lines import utc_date
-from linefold.sources.tables import read_table
+from linefold.plans.quality import VISIBLE_CLASSIFIED_SQL, clean_lines
+from linefold.sources.tables import read_table, visible_files
 
 SESSION_GAP = "5 hours 59 minutes 59 seconds 999 milliseconds 999 microseconds"
 
@@ -74,3 +75,47 @@ SELECT feed, min(received_at) AS session_start, max(received_at) + INTERVAL 6 HO
        count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes
 FROM g GROUP BY feed, sid
 """
+
+
+def notice_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from an addition taking effect to each feed's first file that lists the pair.
+
+    One row per ADD notice and feed.  Files received before the notice takes
+    effect do not count; without a later one the file, time and delay are null.
+    Notices and listings of a pair are read backwards in time, so each notice
+    finds the earliest listing that follows it.
+    """
+    pair = ["feed", "index_code", "ticker"]
+    listings = (clean_lines(spark, root, "feed", "received_at", once=False)
+                .groupBy(*pair, F.col("received_at").alias("at")).agg(F.min("file_id").alias("file_id"))
+                .withColumn("listing", F.struct("at", "file_id")))
+    feeds = visible_files(spark, root, "feed").select(F.collect_set("feed")).scalar()
+    notices = (read_table(spark, root, "constituent_events", "event_id", "index_code", "ticker",
+                          "action", "effective_at")
+               .where("action = 'ADD' AND ticker IS NOT NULL").distinct()
+               .withColumn("feeds", feeds).withColumn("feed", F.explode("feeds"))
+               .select("event_id", *pair, F.col("effective_at").alias("at")))
+    backwards = (Window.partitionBy(*pair).orderBy(F.desc("at"), F.col("event_id").asc_nulls_first())
+                 .rowsBetween(Window.unboundedPreceding, 0))
+    found = (notices.unionByName(listings.drop("file_id"), allowMissingColumns=True)
+             .withColumn("first", F.last("listing", ignorenulls=True).over(backwards))
+             .where("event_id IS NOT NULL"))
+    delay = (F.unix_micros("first.at") - F.unix_micros("at")) / 3.6e9
+    return found.select("feed", "event_id", "index_code", "ticker", F.col("at").alias("effective_at"),
+                        F.col("first.at").alias("first_received_at"),
+                        F.col("first.file_id").alias("first_file_id"), delay.alias("delay_hours"))
+
+
+NOTICE_LAG_SQL = VISIBLE_CLASSIFIED_SQL + """
+, s AS (SELECT DISTINCT feed, index_code, ticker, received_at, file_id FROM cl WHERE status = 'valid'),
+n AS (SELECT DISTINCT event_id, index_code, ticker, effective_at FROM constituent_events
+      WHERE action = 'ADD' AND ticker IS NOT NULL),
+f AS (SELECT DISTINCT feed FROM vf),
+j AS (SELECT f.feed, n.*, s.received_at, s.file_id,
+             row_number() OVER (PARTITION BY f.feed, event_id ORDER BY s.received_at, s.file_id) AS k
+      FROM n CROSS JOIN f LEFT JOIN s ON s.feed = f.feed AND s.index_code = n.index_code
+           AND s.ticker = n.ticker AND s.received_at >= n.effective_at)
+SELECT feed, event_id, index_code, ticker, effective_at, received_at AS first_received_at,
+       file_id AS first_file_id, (epoch_us(received_at) - epoch_us(effective_at)) / 3.6e9 AS delay_hours
+FROM j WHERE k = 1
+"""

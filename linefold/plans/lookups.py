@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.operators.chains import resolve
-from linefold.sources.tables import bounded_broadcast, read_table
+from linefold.sources.tables import read_table
 
 
 def distinct_renames(spark: SparkSession, root: str) -> DataFrame:
@@ -47,7 +47,7 @@ FROM walk GROUP BY ticker
 
 def members_on_current_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Membership rewritten to current tickers, rows that coincide merged."""
-    chains = bounded_broadcast(ticker_chains(spark, root).select("ticker", "current_ticker"))
+    chains = ticker_chains(spark, root).select("ticker", "current_ticker")
     table = read_table(spark, root, "membership", "index_code", "ticker", "first_seen", "last_seen")
     joined = table.join(chains, "ticker", "left")
     current = F.coalesce(F.col("current_ticker"), F.col("ticker"))
@@ -71,9 +71,9 @@ FROM membership m LEFT JOIN ch USING (ticker) GROUP BY ALL
 def security_on_last_seen(spark: SparkSession, root: str) -> DataFrame:
     """The security that held each membership row's ticker on its last seen date."""
     rows = read_table(spark, root, "membership", "index_code", "ticker", "last_seen").distinct()
-    sec = bounded_broadcast(read_table(spark, root, "securities", "security_id", "ticker",
-                                       "security_name", "listed_on", "delisted_on")
-                            .withColumnRenamed("ticker", "s_ticker"))
+    sec = (read_table(spark, root, "securities", "security_id", "ticker",
+                      "security_name", "listed_on", "delisted_on")
+           .withColumnRenamed("ticker", "s_ticker"))
     cond = ((rows["ticker"] == sec["s_ticker"]) & (sec["listed_on"] <= rows["last_seen"])
             & (sec["delisted_on"].isNull() | (sec["delisted_on"] >= rows["last_seen"])))
     joined = rows.join(sec, cond, "left")
@@ -101,8 +101,8 @@ FROM c GROUP BY index_code, ticker, last_seen
 def seen_after_delisting(spark: SparkSession, root: str) -> DataFrame:
     """Membership rows seen after every candidate security was delisted."""
     rows = read_table(spark, root, "membership", "index_code", "ticker", "last_seen").distinct()
-    sec = bounded_broadcast(read_table(spark, root, "securities", "ticker", "listed_on",
-                                       "delisted_on").withColumnRenamed("ticker", "s_ticker"))
+    sec = (read_table(spark, root, "securities", "ticker", "listed_on", "delisted_on")
+           .withColumnRenamed("ticker", "s_ticker"))
     cond = (rows["ticker"] == sec["s_ticker"]) & (sec["listed_on"] <= rows["last_seen"])
     joined = rows.join(sec, cond)
     gone = F.col("delisted_on").isNotNull() & (F.col("delisted_on") < F.col("last_seen"))
@@ -127,11 +127,11 @@ def renamed_after_last_seen(spark: SparkSession, root: str) -> DataFrame:
 
     Such rows will not be confirmed by later deliveries under the old
     ticker; the first rename after last_seen names the ticker to look for.
-    The rename list is a bounded reference table, broadcast after a size
-    check, so membership rows never shuffle to meet it.
+    The planner broadcasts the rename list while it is small, so membership
+    rows need not shuffle to meet it.
     """
     rows = read_table(spark, root, "membership", "index_code", "ticker", "last_seen").distinct()
-    ren = bounded_broadcast(distinct_renames(spark, root))
+    ren = distinct_renames(spark, root)
     cond = (rows["ticker"] == ren["old_ticker"]) & (ren["effective_on"] > rows["last_seen"])
     first = (rows.join(ren, cond)
              .groupBy("index_code", "ticker", "last_seen")

@@ -16,7 +16,7 @@ from linefold.functions.lines import (BLANK, BOM_PATTERN, MALFORMED, PAIR_PATTER
                                       UNKNOWN_INDEX, VALID, is_visible_path, utc_date)
 from linefold.operators.validate import classify, valid_lines
 from linefold.plans.feeds import VISIBLE_LINES_SQL
-from linefold.sources.tables import (bounded_broadcast, feed_files, lines_once,
+from linefold.sources.tables import (feed_files, lines_once,
                                      raw_lines, read_table, visible_files,
                                      visible_lines)
 
@@ -251,7 +251,7 @@ def unknown_tickers(spark: SparkSession, root: str) -> DataFrame:
     """Clean pairs whose ticker no security or rename knows, with line counts."""
     lines = clean_lines(spark, root)
     per_pair = lines.groupBy("index_code", "ticker").agg(F.count(F.lit(1)).alias("lines"))
-    known = bounded_broadcast(known_tickers(spark, root))
+    known = known_tickers(spark, root)
     return per_pair.join(known, "ticker", "left_anti").select("index_code", "ticker", "lines")
 
 
@@ -327,7 +327,7 @@ def member_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = (lines.groupBy("index_code")
               .agg(F.countDistinct("ticker").alias("members"),
                    F.count(F.lit(1)).alias("lines")))
-    names = bounded_broadcast(read_table(spark, root, "indexes", "index_code", "index_name"))
+    names = read_table(spark, root, "indexes", "index_code", "index_name")
     return counts.join(names, "index_code", "left").select(
         "index_code", "index_name", "members", "lines")
 
@@ -357,7 +357,7 @@ def index_size_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Dense rank of each index within its provider by clean member count."""
     pairs = clean_pairs(spark, root)
     members = pairs.groupBy("index_code").agg(F.count(F.lit(1)).alias("members"))
-    providers = bounded_broadcast(read_table(spark, root, "indexes", "index_code", "provider"))
+    providers = read_table(spark, root, "indexes", "index_code", "provider")
     joined = members.join(providers, "index_code")
     w = Window.partitionBy("provider").orderBy(F.desc("members"))
     return joined.select("provider", "index_code", "members",
@@ -417,8 +417,8 @@ SELECT *, 'table_only' AS side FROM (SELECT * FROM tp EXCEPT SELECT * FROM cp)
 def provider_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Clean memberships by provider, currency and index, with subtotals."""
     pairs = clean_pairs(spark, root)
-    idx = bounded_broadcast(read_table(spark, root, "indexes",
-                                       "index_code", "provider", "currency"))
+    idx = read_table(spark, root, "indexes",
+                     "index_code", "provider", "currency")
     joined = pairs.join(idx, "index_code")
     rolled = (joined.rollup("provider", "currency", "index_code")
               .agg(F.count(F.lit(1)).alias("pairs"),
@@ -440,20 +440,22 @@ GROUP BY ROLLUP (i.provider, i.currency, index_code)
 
 def monthly_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per feed and month of 2026 (from February): pairs added and dropped
-    relative to the previous month's deliveries."""
+    relative to the previous month's deliveries.
+
+    Each delivered pair is marked in its month and as "before" in the next; a
+    month with only one kind of mark is a change.
+    """
     lines = clean_lines(spark, root, "feed", "received_at", once=False)
-    present = lines.select(
-        "feed", F.trunc(utc_date("received_at"), "month").alias("month"),
-        "index_code", "ticker").distinct()
-    keys = ["feed", "index_code", "ticker", "month"]
-    first, last = F.lit("2026-02-01").cast("date"), F.lit("2026-12-01").cast("date")
-    prev = present.select("feed", "index_code", "ticker",
-                          F.add_months("month", 1).alias("month"))
-    added = (present.where(F.col("month").between(first, last))
-             .join(prev, keys, "left_anti").withColumn("change", F.lit("added")))
-    dropped = (prev.where(F.col("month").between(first, last))
-               .join(present, keys, "left_anti").withColumn("change", F.lit("dropped")))
-    return added.unionByName(dropped).select("feed", "month", "index_code", "ticker", "change")
+    month = F.trunc(utc_date("received_at"), "month")
+    marks = (lines.select("feed", "index_code", "ticker", month.alias("delivered"),
+                          F.explode(F.array(F.lit(0), F.lit(1))).alias("before"))
+             .withColumn("month", F.add_months("delivered", F.col("before")))
+             .where("month BETWEEN DATE '2026-02-01' AND DATE '2026-12-01'"))
+    seen = marks.groupBy("feed", "month", "index_code", "ticker").agg(
+        F.min("before").alias("least"), F.max("before").alias("most"))
+    change = F.when(F.col("most") == 0, "added").otherwise("dropped")
+    return seen.where("least = most").select("feed", "month", "index_code", "ticker",
+                                             change.alias("change"))
 
 
 MONTHLY_CHANGES_SQL = VISIBLE_CLASSIFIED_SQL + """

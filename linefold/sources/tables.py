@@ -22,9 +22,6 @@ from pyspark.sql import functions as F
 
 from linefold.functions.lines import is_visible_path
 
-# Largest reference table (rows) the jobs will broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
@@ -35,29 +32,6 @@ def read_table(spark: SparkSession, root: str, name: str, *cols: str) -> DataFra
     return df.select(*cols) if cols else df
 
 
-_SIZE_CHECKS: dict[tuple[str, str, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
-                      key: str | None = None) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows``.
-
-    Beyond the bound the frame is returned as is and the planner falls back
-    to a shuffle join.  The check reads at most ``max_rows + 1`` rows.  Its
-    outcome is remembered for the rest of the application under ``key``, or
-    by default under the frame's plan hash and input file names (a rewritten
-    table has new file names, so it is checked again).
-    """
-    if key is None:
-        key = f"{df.semanticHash()}|{','.join(sorted(df.inputFiles()))}"
-    memo = (df.sparkSession.sparkContext.applicationId, key, max_rows)
-    small = _SIZE_CHECKS.get(memo)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[memo] = small
-    return F.broadcast(df) if small else df
-
-
 def feed_files(spark: SparkSession, root: str, *cols: str) -> DataFrame:
     return read_table(spark, root, "feed_files", *(cols or ()))
 

@@ -10,6 +10,7 @@ CASES = [
     (a.similarity_clusters, a.SIMILARITY_CLUSTERS_SQL),
     (d.delivery_gaps, d.DELIVERY_GAPS_SQL),
     (d.feed_sessions, d.FEED_SESSIONS_SQL),
+    (d.notice_lag, d.NOTICE_LAG_SQL),
 ]
 
 

@@ -144,11 +144,11 @@ def test_split_with_other_separator(spark):
     assert got == sorted([("240", "A|B"), ("240", None), ("240", "|")], key=repr)
 
 
-def test_dedup_against_with_broadcast(spark):
+def test_dedup_against_null_keys(spark):
     from linefold.operators.sets import dedup_against
     a = spark.createDataFrame([("x",), ("y",), ("y",), (None,)], "line string")
     k = spark.createDataFrame([("y",), (None,)], "line string")
-    assert sorted(map(tuple, dedup_against(a, k, broadcast_known=True).collect()), key=repr) == \
+    assert sorted(map(tuple, dedup_against(a, k).collect()), key=repr) == \
         sorted([("x",), (None,)], key=repr)
     assert sorted(map(tuple, dedup_against(a, k, null_safe=True).collect())) == [("x",)]
 

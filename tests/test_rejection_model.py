@@ -1,5 +1,3 @@
-import math
-
 import pytest
 
 from linefold.ml.rejection import rejection_scores
@@ -15,7 +13,7 @@ def test_scores_cover_unreviewed_files(spark, request, folder):
         "SELECT file_id FROM feed_files WHERE review_status IS NULL").fetchall()}
     assert {r.file_id for r in rows} == want and len(rows) == len(want)
     assert all(0.0 <= r.p_rejected <= 1.0 for r in rows)
-    assert math.isnan(auc) or 0.0 <= auc <= 1.0
+    assert auc is None or 0.0 <= auc <= 1.0
 
 
 def test_cross_validated_auc(spark):
