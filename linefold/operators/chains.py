@@ -30,11 +30,12 @@ def successors(renames: DataFrame) -> DataFrame:
     cands = renames.select(F.col("old_ticker").alias("t"), F.col("effective_on").alias("at"),
                            F.lit(0).alias("kind"), F.lit(None).cast("bigint").alias("probe"),
                            F.col("change_id").alias("cand"))
-    # Candidates sort before probes at the same date, so only strictly later
-    # renames follow a probe; among them the earliest, then smallest id.
-    w = (Window.partitionBy("t").orderBy("at", "kind", F.coalesce("cand", "probe"))
-         .rowsBetween(1, Window.unboundedFollowing))
-    nxt = F.first("cand", ignorenulls=True).over(w)
+    # Read backwards in time: probes come before candidates of the same date, so
+    # a probe has only strictly later renames behind it.  The last one seen is the
+    # earliest of them, then the one with the smallest id.
+    w = (Window.partitionBy("t").orderBy(F.desc("at"), F.desc("kind"), F.desc(F.coalesce("cand", "probe")))
+         .rowsBetween(Window.unboundedPreceding, -1))
+    nxt = F.last("cand", ignorenulls=True).over(w)
     both = probes.unionByName(cands)
     return (both.select("probe", nxt.alias("next_id"))
             .where(F.col("probe").isNotNull())

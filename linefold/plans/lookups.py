@@ -1,8 +1,8 @@
 """Jobs joining memberships with the security master and the rename list.
 
-``securities`` and ``ticker_changes`` are reference tables of bounded size,
-so they are broadcast (after a row-count check) and the large membership side
-never shuffles to meet them.
+``securities`` and ``ticker_changes`` are reference tables.  While they are
+small, the planner broadcasts them and the large membership side need not
+shuffle to meet them.
 """
 
 from __future__ import annotations
