@@ -21,6 +21,9 @@ from linefold.llm.arrays import IS_SPACE
 #: Pieces remembered by a worker.
 REMEMBERED = 1_200_000
 
+#: Characters of the longest words whose counts are shared by all pieces that hold them.
+SHARED_WORD = 32
+
 #: White space as the tokenizer's split pattern sees it.
 SPACE = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                           0x2028, 0x2029, 0x202F, 0x205F, 0x3000)))
@@ -135,6 +138,7 @@ class PrefixCounter:
         self.longest = max(map(len, self.vocabulary))
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.apart: dict[tuple[str, str], bool] = {}
+        self.units: dict[str, list[int]] = {}
 
     def stay_apart(self, left: str, right: str) -> bool:
         known = self.apart.get((left, right))
@@ -147,6 +151,8 @@ class PrefixCounter:
 
     def unit(self, symbols: str) -> list[int]:
         """Counts after each byte of a string that the tokenizer never splits beforehand."""
+        if symbols in self.units:
+            return self.units[symbols]
         counts, last = [0], [""]
         for end in range(1, len(symbols) + 1):
             for start in range(max(0, end - self.longest), end):
@@ -155,6 +161,10 @@ class PrefixCounter:
                     counts.append(counts[start] + 1)
                     last.append(token)
                     break
+        if len(symbols) <= SHARED_WORD:
+            if len(self.units) > REMEMBERED // 8:
+                self.units.clear()
+            self.units[symbols] = counts
         return counts
 
     def piece(self, text: str) -> bytes:
