@@ -82,7 +82,7 @@ def _pack(content: str, tiers: tuple[int, ...]):
     longest = tiers[0]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = tokens.token_ids(content)
+        encoder = tokens.encoder(content)
         task_id = TaskContext.get().partitionId() << 40
         windows = dict.fromkeys((*tiers, 0), 0)
         n_windows = 0
@@ -114,14 +114,12 @@ def _pack(content: str, tiers: tuple[int, ...]):
                          "offset", "window", "step_group"]
                 schema = pa.schema([(n, batch.schema.field("doc_id").type if n == "doc_id"
                                      else pa.int64()) for n in names])
-            data, offsets = text_column(batch.column("text"))
+            _, offsets = text_column(batch.column("text"))
             doc_ids = batch.column("doc_id").to_pylist()
             for a, b in slices(offsets, BLOCK_BYTES):
-                plain = tokens.cut_points_are_plain(
-                    data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]).tolist()
                 texts = tokens.texts_of(batch.column("text").slice(a, b - a))
-                for doc_id, text, simple in zip(doc_ids[a:b], texts, plain):
-                    ids = b"".join(memory.of(tokens.pieces(text, simple))) + END_OF_TEXT
+                for doc_id, text in zip(doc_ids[a:b], texts):
+                    ids = encoder.ids(text) + END_OF_TEXT
                     size = len(ids) // 4
                     waiting[n_docs] = doc_id, ids
                     whole = size - size % longest

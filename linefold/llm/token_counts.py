@@ -26,7 +26,7 @@ def _counts(content: str, limit: int, keep_table: bool):
             data, offsets = text_column(batch.column("text"))
             for a, b in slices(offsets):
                 part, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                plain = tokens.cut_points_are_plain(part, cuts, prefixes=True).tolist()
+                plain = tokens.cut_points_are_plain(part, cuts).tolist()
                 texts = tokens.texts_of(batch.column("text").slice(a, b - a))
                 found: list[str] = []
                 for text, simple in zip(texts, plain):

@@ -1,13 +1,14 @@
-"""Byte-level BPE token ids and prefix counts, remembered per piece of text.
+"""Byte-level BPE token ids of texts, and token counts of all their prefixes.
 
-A text is cut where nothing the tokenizer does can reach across: before white
-space that follows another character.  The same pieces come back all the time,
-so each worker keeps what it learned about them; the table is emptied when it
-is full, which costs time but changes no result.
+For prefix counts a text is cut where nothing the tokenizer does can reach
+across: before white space that follows another character.  The same pieces
+come back all the time, so each worker keeps what it learned about them; the
+table is emptied when it is full, which costs time but changes no result.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -30,6 +31,20 @@ SPACE = "".join(map(chr, (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Split off as one unit by the tokenizer, but only when complete.
 CONTRACTIONS = {"'re", "'ve", "'ll"}
+#: A line feed, a Latin word and punctuation without apostrophes: the tokenizer's units.
+WORD = re.compile("(\\n(?! )|)( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+)([!-&(-/:-@\\[-`{-~]*)")
+
+#: How byte-level tokenizers split a text into units.
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+#: White space of this length is more than the split pattern's fast matcher can hold.
+LONG_SPACE = re.compile(r"\s{10000}")
+
+#: The character that stands for each byte in a byte-level vocabulary: printable ones
+#: for themselves, the others for the next free characters from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+SYMBOLS = {byte: chr(byte) for byte in PRINTABLE} | {
+    byte: chr(0x100 + i) for i, byte in enumerate(sorted({*range(0x100)} - PRINTABLE))}
+BYTES = {symbol: byte for byte, symbol in SYMBOLS.items()}
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -42,28 +57,20 @@ def tokenizer_json(path: str | None = None) -> str:
         return file.read()
 
 
-def cut_points_are_plain(data: np.ndarray, offsets: np.ndarray,
-                         prefixes: bool = False) -> np.ndarray:
+def cut_points_are_plain(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each text, whether it may be cut before every blank and line feed.
 
-    That holds unless three white-space characters meet, or two at the end.
-    If the counts of all ``prefixes`` are wanted, two may not meet anywhere.
-    Texts with NUL or with white space outside ASCII are taken not to.
+    That holds unless two white-space characters meet.  Texts with NUL or with
+    white space outside ASCII are taken not to.
     """
-    n = len(offsets) - 1
     space = np.zeros(len(data) + 2, dtype=bool)
     space[:-2] = IS_SPACE[data]
     odd = space[:-2] & space[1:-1]
-    if not prefixes:
-        odd &= space[2:]
     odd |= (data == 0) | ((data >= 0xE1) & (data <= 0xE3))
     odd[:-1] |= (data[:-1] == 0xC2) & ((data[1:] == 0x85) | (data[1:] == 0xA0))
     sums = np.append(0, np.cumsum(odd))
     plain = sums[offsets[1:]] == sums[offsets[:-1]]
-    long = np.flatnonzero(np.diff(offsets) > 1)
-    end = offsets[1:][long]
-    plain[long] &= ~(space[end - 1] & space[end - 2])
-    return plain if n else np.zeros(0, dtype=bool)
+    return plain
 
 
 def pieces(text: str, plain: bool) -> list[str]:
@@ -93,32 +100,36 @@ class Memory:
         return list(map(known.__getitem__, found))
 
 
-_BY_FILE: dict[tuple[str, int], Memory] = {}
-
-
-def _remembered(kind: str, content: str, make: Callable[[str], Memory]) -> Memory:
-    key = kind, hash(content)
-    if key not in _BY_FILE:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _BY_FILE[key] = make(content)
-    return _BY_FILE[key]
-
+class Encoder:
+    """Token ids of whole texts, as little-endian unsigned 32-bit numbers.
 
-def token_ids(content: str) -> Memory:
-    """Pieces to their token ids, as little-endian unsigned 32-bit numbers."""
+    Most texts go to the faster of two libraries with the same vocabulary;
+    texts with special strings or very long white space go to the other.
+    """
 
-    def make(content: str) -> Memory:
+    def __init__(self, content: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(content)
-
-        def learn(new: list[str]) -> list[bytes]:
-            found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            return [array("I", x.ids).tobytes() for x in found]
-
-        return Memory(learn)
-
-    return _remembered("ids", content, make)
+        self.tokenizer = Tokenizer.from_str(content)
+        self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
+        ranks = {bytes(map(BYTES.__getitem__, token)): i for token, i in
+                 self.tokenizer.get_vocab(with_added_tokens=False).items()
+                 if token not in self.special}
+        merges = json.loads(content)["model"]["merges"]
+        merged = ["".join(x.split(" ") if isinstance(x, str) else x) for x in merges]
+        if [self.tokenizer.token_to_id(x) for x in merged] != list(range(256, 256 + len(merged))):
+            raise ValueError("the tokenizer's ids must follow the order of its merges")
+        self.fast = tiktoken.Encoding("fast", pat_str=SPLIT, mergeable_ranks=ranks,
+                                      special_tokens={})
+
+    def ids(self, text: str) -> bytes:
+        if any(x in text for x in self.special) or (
+                len(text) >= 10_000 and LONG_SPACE.search(text)):
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            found = self.fast.encode_ordinary(text)
+        return array("I", found).tobytes()
 
 
 class PrefixCounter:
@@ -126,7 +137,8 @@ class PrefixCounter:
 
     The last token of a prefix is the one that stays apart from the last token
     of what precedes it; there is exactly one.  So a prefix needs one more
-    token than the shorter prefix that its last token follows.
+    token than the shorter prefix that its last token follows.  Words that
+    begin alike share that work if they come one after the other.
     """
 
     def __init__(self, content: str):
@@ -139,6 +151,8 @@ class PrefixCounter:
         self.special = [x.content for x in self.tokenizer.get_added_tokens_decoder().values()]
         self.apart: dict[tuple[str, str], bool] = {}
         self.units: dict[str, list[int]] = {}
+        #: The last word, and the count and last token of each of its prefixes.
+        self.latest: tuple[str, list[int], list[str]] = "", [0], [""]
 
     def stay_apart(self, left: str, right: str) -> bool:
         known = self.apart.get((left, right))
@@ -151,10 +165,17 @@ class PrefixCounter:
 
     def unit(self, symbols: str) -> list[int]:
         """Counts after each byte of a string that the tokenizer never splits beforehand."""
-        if symbols in self.units:
-            return self.units[symbols]
-        counts, last = [0], [""]
-        for end in range(1, len(symbols) + 1):
+        known = self.units.get(symbols)
+        if known is not None:
+            return known
+        before, counts, last = self.latest
+        same = 1
+        for one, other in zip(symbols, before):
+            if one != other:
+                break
+            same += 1
+        counts, last = counts[:same], last[:same]
+        for end in range(same, len(symbols) + 1):
             for start in range(max(0, end - self.longest), end):
                 token = symbols[start:end]
                 if token in self.vocabulary and self.stay_apart(last[start], token):
@@ -165,23 +186,33 @@ class PrefixCounter:
             if len(self.units) > REMEMBERED // 8:
                 self.units.clear()
             self.units[symbols] = counts
+            self.latest = symbols, counts, last
         return counts
 
+    def parts(self, text: str) -> list[tuple[str, str]]:
+        """The units of a piece: in the vocabulary's symbols, and as they stand in the text."""
+        word = WORD.fullmatch(text)
+        if word:
+            return [(x.encode().decode("latin-1").translate(SYMBOLS), x)
+                    for x in word.groups() if x]
+        return [(symbols, text[start:end])
+                for symbols, (start, end) in self.split.pre_tokenize_str(text)]
+
     def piece(self, text: str) -> bytes:
         """Counts after each character of a piece, as 32-bit numbers."""
         if any(x in text for x in self.special):
             return self._with_special(text)
         out: list[int] = []
         before = 0
-        for symbols, (start, end) in self.split.pre_tokenize_str(text):
+        for symbols, part in self.parts(text):
             counts = self.unit(symbols)
-            part = text[start:end]
             if len(symbols) == len(part):
                 own = counts[1:]
             else:
                 at, own = 0, []
                 for character in part:
-                    at += len(character.encode())
+                    at += 1 if character < "\x80" else 2 if character < "\u0800" else len(
+                        character.encode())
                     own.append(counts[at])
             if part in CONTRACTIONS:
                 own = [1, 2, own[2]]
@@ -194,7 +225,7 @@ class PrefixCounter:
             for i, character in enumerate(text[:blank]):
                 at += len(character.encode())
                 out[i] = counts[at]
-        return np.array(out, dtype=np.int32).tobytes()
+        return array("i", out).tobytes()
 
     def _with_special(self, text: str) -> bytes:
         """A special string counts once it is complete; until then it's ordinary text."""
@@ -208,12 +239,33 @@ class PrefixCounter:
         return np.array(out, dtype=np.int32).tobytes()
 
 
+_BY_FILE: dict[tuple[str, int], Encoder | Memory] = {}
+
+
+def _remembered(kind: str, content: str, make: Callable[[str], Encoder | Memory]):
+    key = kind, hash(content)
+    if key not in _BY_FILE:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _BY_FILE[key] = make(content)
+    return _BY_FILE[key]
+
+
+def encoder(content: str) -> Encoder:
+    """The worker's encoder for a tokenizer file."""
+    return _remembered("ids", content, Encoder)
+
+
 def prefix_counts(content: str) -> Memory:
     """Pieces to the token counts of all their prefixes."""
 
     def make(content: str) -> Memory:
         counter = PrefixCounter(content)
-        return Memory(lambda new: list(map(counter.piece, new)))
+
+        def learn(new: list[str]) -> list[bytes]:
+            new.sort()  # neighbours begin alike
+            return list(map(counter.piece, new))
+
+        return Memory(learn)
 
     return _remembered("counts", content, make)
 
