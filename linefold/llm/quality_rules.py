@@ -21,6 +21,8 @@ from linefold.sources.tables import read_table
 GRAM_BYTES = 4
 #: Least mean log-ratio of a text that is kept.
 THRESHOLD = -0.1
+#: About this many trusted documents are learned from, if there are more.
+MAX_TRUSTED = 100_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WORDS = 8
@@ -109,16 +111,26 @@ def _judge(ratios: np.ndarray):
     return task
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def sampled_ids(ids: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the distinct doc_ids, chosen by hash; all if there are no more."""
+    ids = ids.select("doc_id").distinct()
+    share = min(1.0, most / max(1, ids.count()))
+    return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+
+
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD,
+                  max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """Counts, likeness to trusted documents and verdict for each row of ``docs``.
 
     ``trusted_ids`` lists the doc_id of trusted documents.  Returns doc_id, the
     columns of COUNTS, likeness, base_failed (too few words, or too many of
     them in repeated windows) and kept.  A null text has no words and fails.
-    If nothing is trusted, the counts alone decide.
+    If nothing is trusted, the counts alone decide.  The trusted side is learned
+    from about ``max_trusted`` documents at most, so that their ids can be
+    broadcast and no text is shuffled; the corpus side from all documents.
     """
-    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    flagged = docs.select("doc_id", "text").join(ids, "doc_id", "left")
+    ids = sampled_ids(trusted_ids, max_trusted).withColumn("trusted", F.lit(True))
+    flagged = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
     ratios = learn_ratios(flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{x} long" for x in COUNTS)
