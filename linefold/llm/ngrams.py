@@ -41,7 +41,8 @@ def count_by_class(docs: DataFrame, key: str, found: Callable) -> dict[str, np.n
         for name, counts in sums.items():
             used = np.flatnonzero(counts)
             yield pa.RecordBatch.from_pydict(
-                {"name": [name] * len(used), "bucket": used, "n": counts[used]})
+                {"name": pa.array([name] * len(used), pa.string()), "bucket": used,
+                 "n": counts[used]})
 
     rows = (docs.select("text", key).mapInArrow(task, "name string, bucket long, n long")
             .groupBy("name", "bucket").agg(F.sum("n").alias("n")).toPandas())
