@@ -1,8 +1,9 @@
 """Quality rules: plain counts, and likeness to trusted documents.
 
-The likeness of a text is the mean, over its hashed byte n-grams, of the
-log-ratio between their frequency in trusted documents and in the whole
-corpus.  Every text is held against the same threshold.
+Words that are much more frequent in rejected documents than in trusted ones
+count against a text, each once, by the log-ratio of the two frequencies.
+Other words count nothing, so a few telling words weigh the same in a long
+text as in a short one.  Every text is held against the same threshold.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linefold.llm.arrays import IS_SPACE, RangeHash, Words, mix, slices, text_column
-from linefold.llm.ngrams import BUCKETS, buckets, count_by_class
+from linefold.llm.arrays import IS_SPACE, LOWER, RangeHash, Words, mix, slices, text_column
 from linefold.sources.tables import read_table
 
-GRAM_BYTES = 4
-#: Least mean log-ratio of a text that is kept.
-THRESHOLD = -0.1
-#: About this many trusted documents are learned from, if there are more.
-MAX_TRUSTED = 100_000
+#: Least sum of log-ratios of a text that is kept.
+THRESHOLD = -2.0
+#: A word counts if its log-ratio is below this.
+TELLING = -1.0
+#: Documents added to both sides of a ratio, so that rare words don't tell.
+PRIOR = 10
+#: About this many labelled documents are learned from, if there are more.
+MAX_LABELLED = 100_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WORDS = 8
@@ -31,31 +34,14 @@ SYMBOL = np.zeros(256, dtype=np.int64)
 SYMBOL[list(b"#*$%&|<>")] = 1
 NOT_LINE = np.zeros(256, dtype=bool)
 NOT_LINE[10] = True
+#: Words are runs of letters and digits, or runs of other visible signs.
+NOT_LETTER = np.ones(256, dtype=bool)
+NOT_LETTER[48:58] = NOT_LETTER[65:91] = NOT_LETTER[97:123] = NOT_LETTER[128:] = False
+NOT_SIGN = ~NOT_LETTER | IS_SPACE
 #: The count columns of ``judge_quality``, in order.
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def _by_trust(batch: pa.RecordBatch) -> Iterator[tuple[str, np.ndarray]]:
-    data, offsets = text_column(batch.column("text"))
-    trusted = batch.column("trusted").to_numpy(zero_copy_only=False)
-    for a, b in slices(offsets):
-        part = data[offsets[a]:offsets[b]]
-        found = buckets(part, GRAM_BYTES)
-        mine = np.repeat(trusted[a:b], np.diff(offsets[a:b + 1]))[:len(found)]
-        yield "trusted", found[mine]
-        yield "all", found
-
-
-def learn_ratios(docs: DataFrame) -> np.ndarray:
-    """The log-ratio of each bucket, from text and trusted; 0 if nothing is trusted."""
-    counts = count_by_class(docs, "trusted", _by_trust)
-    trusted, everything = (counts.get(x, np.zeros(BUCKETS)) for x in ("trusted", "all"))
-    if not trusted.any():
-        return np.zeros(BUCKETS, dtype=np.float32)
-    ratio = lambda x: (x + 1) / (x.sum() + BUCKETS)
-    return np.log(ratio(trusted) / ratio(everything)).astype(np.float32)
-
-
 def _earlier_equals(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item, whether its text has an equal one, and an equal one before it."""
     keys = mix(hashes + owner.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -68,6 +54,44 @@ def _earlier_equals(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
     return twice, before
 
 
+def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each distinct word of each text, without regard to case, and its text."""
+    data = LOWER[data]
+    parts = [Words(data, offsets, x) for x in (NOT_LETTER, NOT_SIGN)]
+    hashes = np.concatenate([x.hashes(data) for x in parts])
+    owner = np.concatenate([np.repeat(np.arange(len(offsets) - 1), np.diff(x.first)) for x in parts])
+    _, before = _earlier_equals(hashes, owner)
+    return hashes[~before].view(np.int64), owner[~before]
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        data, offsets = text_column(batch.column("text"))
+        trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
+        for a, b in slices(offsets):
+            found, owner = distinct_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
+            words, at = np.unique(found, return_inverse=True)
+            n_trusted = np.bincount(at[trusted[a:b][owner]], minlength=len(words))
+            yield pa.RecordBatch.from_pydict({
+                "word": words, "n_trusted": n_trusted,
+                "n_rejected": np.bincount(at, minlength=len(words)) - n_trusted})
+
+
+def learn_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of telling words in order, and their log-ratios, from text and trusted."""
+    sizes = {r.trusted: r["count"] for r in docs.groupBy("trusted").count().collect()}
+    if len(sizes) < 2:
+        return np.zeros(0, dtype=np.int64), np.zeros(0)
+    share = lambda name, trusted: F.col(name) * (sum(sizes.values()) / sizes[trusted]) + PRIOR
+    found = (docs.select("text", "trusted")
+             .mapInArrow(_count_words, "word long, n_trusted long, n_rejected long")
+             .groupBy("word").agg(F.sum("n_trusted").alias("n_trusted"),
+                                  F.sum("n_rejected").alias("n_rejected"))
+             .select("word", F.log(share("n_trusted", True) / share("n_rejected", False)).alias("ratio"))
+             .where(F.col("ratio") < TELLING).toArrow().sort_by("word"))
+    return found["word"].to_numpy(), found["ratio"].to_numpy()
+
+
 def text_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Words, characters in words, symbols, repeated lines and words in repeated windows."""
     n = len(offsets) - 1
@@ -93,17 +117,18 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
             "n_repeat_words": np.bincount(repeated, minlength=n)}
 
 
-def _judge(ratios: np.ndarray):
+def _judge(words: np.ndarray, ratios: np.ndarray):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_column(batch.column("text"))
             for a, b in slices(offsets):
                 part, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                score = np.append(0, np.cumsum(ratios[buckets(part, GRAM_BYTES)], dtype=float))
-                last = np.maximum(np.minimum(cuts[1:] - GRAM_BYTES + 1, len(score) - 1), cuts[:-1])
-                first = np.minimum(cuts[:-1], len(score) - 1)
-                last = np.minimum(last, len(score) - 1)
-                likeness = (score[last] - score[first]) / np.maximum(last - first, 1)
+                likeness = np.zeros(b - a)
+                if len(words):
+                    found, owner = distinct_words(part, cuts)
+                    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+                    known = words[at] == found
+                    likeness += np.bincount(owner[known], ratios[at[known]], minlength=b - a)
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": batch.column("doc_id").slice(a, b - a)}
                     | text_counts(part, cuts) | {"likeness": likeness})
@@ -111,39 +136,44 @@ def _judge(ratios: np.ndarray):
     return task
 
 
-def sampled_ids(ids: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of the distinct doc_ids, chosen by hash; all if there are no more."""
-    ids = ids.select("doc_id").distinct()
+def labelled_ids(trusted: DataFrame, rejected: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the distinct doc_ids, chosen by hash, and whether they are trusted."""
+    ids = (trusted.select("doc_id", F.lit(True).alias("trusted"))
+           .union(rejected.select("doc_id", F.lit(False)))
+           .groupBy("doc_id").agg(F.min("trusted").alias("trusted")))
     share = min(1.0, most / max(1, ids.count()))
     return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD,
-                  max_trusted: int = MAX_TRUSTED) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rejected_ids: DataFrame | None = None,
+                  threshold: float = THRESHOLD, max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Counts, likeness to trusted documents and verdict for each row of ``docs``.
 
-    ``trusted_ids`` lists the doc_id of trusted documents.  Returns doc_id, the
-    columns of COUNTS, likeness, base_failed (too few words, or too many of
-    them in repeated windows) and kept.  A null text has no words and fails.
-    If nothing is trusted, the counts alone decide.  The trusted side is learned
-    from about ``max_trusted`` documents at most, so that their ids can be
-    broadcast and no text is shuffled; the corpus side from all documents.
+    ``trusted_ids`` and ``rejected_ids`` list the doc_id of documents to learn
+    from; one in both is rejected.  Without ``rejected_ids`` these are all that
+    are not trusted.  Returns doc_id, the columns of COUNTS, likeness (0 or
+    less), base_failed (too few words, or too many of them in repeated windows)
+    and kept.  A null text has no words and fails.  If either side is empty, the
+    counts alone decide.  About ``max_labelled`` documents at most are learned
+    from, so that their ids can be broadcast and no text is shuffled.
     """
-    ids = sampled_ids(trusted_ids, max_trusted).withColumn("trusted", F.lit(True))
-    flagged = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
-    ratios = learn_ratios(flagged.select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
+    if rejected_ids is None:
+        rejected_ids = docs.select("doc_id").join(trusted_ids.select("doc_id"), "doc_id", "left_anti")
+    ids = labelled_ids(trusted_ids, rejected_ids, max_labelled)
+    words, ratios = learn_words(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{x} long" for x in COUNTS)
     failed = ((F.col("n_words") < MIN_WORDS)
               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
     return (docs.select("doc_id", "text")
-            .mapInArrow(_judge(ratios), f"doc_id {id_type}, {counts}, likeness double")
+            .mapInArrow(_judge(words, ratios), f"doc_id {id_type}, {counts}, likeness double")
             .withColumn("base_failed", failed)
             .withColumn("kept", ~failed & (F.col("likeness") >= threshold)))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality verdicts for all documents; those labelled good and not toxic are trusted."""
+    """Quality verdicts for all documents, learned from those labelled good, bad or toxic."""
     labels = read_table(spark, root, "labels")
     return judge_quality(read_table(spark, root, "documents"),
-                         labels.where("quality = 1 AND coalesce(toxic, 0) = 0"))
+                         labels.where("quality = 1 AND coalesce(toxic, 0) = 0"),
+                         labels.where("quality = 0 OR toxic = 1"))

@@ -154,6 +154,23 @@ def test_languages_and_quality_of_odd_rows(spark, docs):
     assert len(judged) == docs.count() and not any(r.kept for r in judged if r.doc_id in (0, 1, 2))
 
 
+def test_a_few_telling_words_reject_a_long_text(spark):
+    rng = random.Random(3)
+    plain = lambda: [f"word{rng.randrange(500)}" for _ in range(400)]
+    rows = []
+    for i in range(200):  # made-up texts; "vilest" and "wretch" stand for abuse
+        words = plain()
+        if i % 5 == 0:
+            words[100], words[300] = "Vilest", "wretch,"
+        rows.append((i, " ".join(words)))
+    texts = spark.createDataFrame(rows, "doc_id long, text string")
+    labelled = texts.where("doc_id < 150")
+    judged = quality_rules.judge_quality(texts, labelled.where("doc_id % 5 > 0"),
+                                         labelled.where("doc_id % 5 = 0")).collect()
+    kept = {r.doc_id: r.kept for r in judged if r.doc_id >= 150}
+    assert kept == {i: i % 5 > 0 for i in range(150, 200)}
+
+
 @pytest.mark.parametrize("operator", [
     phrase_dedup.remove_known_phrases, suffix_dedup.remove_repeated_strings,
     near_dedup.near_duplicates, packing.pack_documents, line_chunks.remove_repeated_chunks,
