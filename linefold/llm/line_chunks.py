@@ -1,9 +1,10 @@
 """Removal of line groups that an earlier document has too.
 
-A text's lines are cut into chunks where a rolling hash over the last two line
-hashes says so.  The cuts depend on content alone, so an inserted line moves
-none of those further on.  A chunk of several lines that occurs again is
-removed after its first occurrence, once its bytes have been compared.
+Every two neighbouring lines are looked up by their hash.  A pair that occurs
+again is removed after its first occurrence, once its bytes have been compared.
+The pairs of a longer group overlap, so it goes as a whole, from its first line
+to its last, whatever stands around it.  Blank lines are passed over when
+neighbours are sought, and go with the lines around them.
 """
 
 from __future__ import annotations
@@ -14,38 +15,27 @@ from pyspark.sql import functions as F
 from linefold.session import scratch_path
 from linefold.sources.tables import read_table
 
-#: One line in so many ends a chunk, on average.
-MEAN_LINES = 4
-MIN_LINES = 2
 
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """Every two neighbouring lines: row_key, rank, start and end (from 1), and their hash.
 
-def _with_lines(docs: DataFrame) -> DataFrame:
-    """Add row_key (shared by equal rows), rank (documents in order) and lines."""
-    return docs.select(
+    row_key is shared by equal rows; rank puts documents in order.
+    """
+    lines = docs.select(
         F.xxhash64("doc_id", "text").alias("row_key"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"),
         F.split("text", "\n").alias("lines"))
-
-
-def chunk_bounds(docs: DataFrame) -> DataFrame:
-    """The chunks of several lines: row_key, rank, start (from 1), length, and their hash."""
-    hashed = docs.withColumn("hashes", F.transform("lines", lambda x: F.xxhash64(x)))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.expr("slice(hashes, 1, size(hashes) - 1)"))
-    rolled = (hashed.where(F.size("lines") >= MIN_LINES)
-              .withColumn("rolled", F.zip_with("hashes", before, lambda x, y: F.xxhash64(x, y))))
-    ends = rolled.withColumn("ends", F.expr(
-        f"filter(sequence(1, size(lines)), i -> i = size(lines) OR rolled[i - 1] % {MEAN_LINES} = 0)"))
-    starts = F.concat(F.array(F.lit(0)), F.expr("slice(ends, 1, size(ends) - 1)"))
-    bounds = ends.withColumn("bounds", F.zip_with("ends", starts, lambda end, start: F.struct(
-        (start + 1).alias("start"), (end - start).alias("length"))))
-    kept = F.expr(f"""transform(filter(bounds, b -> b.length >= {MIN_LINES}), b -> named_struct(
-        'start', b.start, 'length', b.length, 'hash', xxhash64(slice(hashes, b.start, b.length))))""")
-    return (bounds.select("row_key", "rank", F.explode(kept).alias("chunk"))
-            .select("row_key", "rank", "chunk.*"))
+    filled = lines.withColumn("filled", F.expr(
+        "filter(sequence(1, size(lines)), i -> trim(BOTH ' \t\r' FROM lines[i - 1]) <> '')"))
+    pairs = F.expr("""transform(sequence(1, size(filled) - 1), i -> named_struct(
+        'start', filled[i - 1], 'end', filled[i],
+        'hash', xxhash64(lines[filled[i - 1] - 1], lines[filled[i] - 1])))""")
+    return (filled.where(F.size("filled") >= 2).select("row_key", "rank", F.explode(pairs).alias("pair"))
+            .select("row_key", "rank", "pair.*"))
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """Documents without chunks of lines that occur earlier in the corpus.
+    """Documents without groups of two or more lines that occur earlier in the corpus.
 
     Keeps every row and column of ``docs``; text has the remaining lines, and
     n_lines and n_removed_lines are added (and replaced, if there).  Earlier
@@ -55,26 +45,32 @@ def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed_lines")
     spark = docs.sparkSession
-    path = scratch_path(spark, "line-chunks")
-    chunk_bounds(_with_lines(docs)).write.parquet(path)
-    chunks = spark.read.parquet(path)
-    place = F.struct("rank", "row_key", "start", "length")
-    firsts = (chunks.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    path = scratch_path(spark, "line-pairs")
+    line_pairs(docs).write.parquet(path)
+    pairs = spark.read.parquet(path)
+    place = F.struct("rank", "row_key", "start", "end")
+    firsts = (pairs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
               .where("first < last").drop("last"))
-    later = chunks.join(firsts, "hash").where(place > F.col("first")).select(
-        "row_key", "start", "length", "hash", F.lit(True).alias("later"))
-    wanted = later.union(firsts.select("first.row_key", "first.start", "first.length", "hash",
+    overlaps = (F.col("row_key") == F.col("first.row_key")) & (F.col("start") <= F.col("first.end"))
+    later = pairs.join(firsts, "hash").where((place > F.col("first")) & ~overlaps).select(
+        "row_key", "start", "end", "hash", F.lit(True).alias("later"))
+    wanted = later.union(firsts.select("first.row_key", "first.start", "first.end", "hash",
                                        F.lit(False)))
-    part = F.expr("array_join(slice(split(text, '\n'), start, length), '\n')")
-    path = scratch_path(spark, "repeated-chunks")
+    wanted = wanted.groupBy("row_key").agg(
+        F.collect_set(F.struct("start", "end", "hash", "later")).alias("wanted"))
+    part = F.expr("""transform(wanted, x -> named_struct(
+        'start', x.start, 'end', x.end, 'hash', x.hash, 'later', x.later,
+        'part', concat(lines[x.start - 1], '\n', lines[x.end - 1])))""")
+    path = scratch_path(spark, "repeated-pairs")
     (docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(wanted, "row_key")
-     .select("row_key", "start", "length", "hash", "later", part.alias("part"))
+     .withColumn("lines", F.split("text", "\n"))
+     .select("row_key", F.explode(part).alias("found")).select("row_key", "found.*")
      .write.parquet(path))
     parts = spark.read.parquet(path)
     sources = parts.where("NOT later").select("hash", F.col("part").alias("source")).distinct()
     removed = (parts.where("later").join(sources, "hash").where("part = source")
-               .groupBy("row_key").agg(F.flatten(F.collect_set(
-                   F.expr("sequence(start, start + length - 1)"))).alias("removed")))
+               .groupBy("row_key").agg(F.array_distinct(F.flatten(F.collect_set(
+                   F.expr("sequence(start, end)")))).alias("removed")))
     others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text",
                        F.struct(*others).alias("rest"))

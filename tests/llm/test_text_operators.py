@@ -130,6 +130,27 @@ def test_repeated_line_groups_keep_their_first_copy(spark):
     assert got[2].n_removed_lines > 30 and got[2].text.startswith("new")
 
 
+def test_short_line_groups_go_from_different_surroundings(spark):
+    rng = random.Random(5)
+    texts = ["a\nb\nc", "x\nb\nc\ny", "k\nk\nk", "b\n \nc\nz", "a\n\nx\n\na", "k\nk\nk\nk\nq"]
+    texts += ["\n".join(rng.choice(["", *"defghijklm"]) for _ in range(rng.randrange(12)))
+              for _ in range(60)]
+    first, want = {}, {}
+    for doc_id, text in enumerate(texts):
+        lines = text.split("\n")
+        filled = [i for i, x in enumerate(lines) if x.strip()]
+        gone = set()
+        for start, end in zip(filled, filled[1:]):
+            found = first.setdefault((lines[start], lines[end]), (doc_id, start, end))
+            if found[0] < doc_id or found[2] < start:
+                gone |= set(range(start, end + 1))
+        want[doc_id] = "\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)
+    assert want[1] == ("x\ny", 2) and want[2] == ("k\nk\nk", 0) and want[3] == ("z", 3)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = line_chunks.remove_repeated_chunks(docs).collect()
+    assert {r.doc_id: (r.text, r.n_removed_lines) for r in got} == want
+
+
 def test_benchmark_passages_are_found(spark, docs):
     items = spark.createDataFrame([(1, "a B, c-d"), (2, None), (3, "never seen words")],
                                   "item_id long, text string")
