@@ -1,7 +1,8 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Element subtrees are hashed and counted per host.  A subtree that recurs on
-many pages of its host is template and is cut out wherever it stands.  Page
+Element subtrees are hashed and counted per host.  A subtree that comes with
+several different main texts is template and is cut out wherever it stands;
+copies of one page count once, so an article is not taken for template.  Page
 furniture that differs from page to page (menus, adverts, forms, comments) is
 known by its element or by the words in its class and id.
 """
@@ -20,8 +21,8 @@ from pyspark.sql import types as T
 
 from linefold.sources.tables import read_table
 
-#: A subtree is template if this many pages of the host have it, and this share of them.
-MIN_PAGES, MIN_SHARE = 5, 0.1
+#: A subtree is template if it comes with this many different main texts of its host.
+MIN_TEXTS = 5
 
 TAG = re.compile(r"""<!--.*?(?:-->|$)|<(script|style|noscript|template|textarea|svg|title)\b.*?(?:</\1\s*>|$)
                      |<(/?)([a-z][a-z0-9-]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
@@ -137,11 +138,13 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         for host, key, page in zip(*(batch.column(n).to_pylist() for n in ("host", "row_key", "html"))):
             if page:
-                rows += [(host, key, x) for x in set(subtree_hashes(parse(page)).values())]
-        hosts, keys, hashes = zip(*rows) if rows else ((), (), ())
+                root = parse(page)
+                text = xxhash.xxh3_64_intdigest(main_text(root, set())) - (1 << 63)
+                rows += [(host, key, text, x) for x in set(subtree_hashes(root).values())]
+        hosts, keys, texts, hashes = zip(*rows) if rows else ((), (), (), ())
         yield pa.RecordBatch.from_pydict({
             "host": pa.array(hosts, pa.string()), "row_key": pa.array(keys, pa.int64()),
-            "subtree": pa.array(hashes, pa.int64())})
+            "main": pa.array(texts, pa.int64()), "subtree": pa.array(hashes, pa.int64())})
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +169,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         "page_id", "url", F.xxhash64("page_id", "url", "html").alias("row_key"), "html",
         F.coalesce(F.lower(F.expr("try_parse_url(url, 'HOST')")), F.lit("")).alias("host"))
     subtrees = keyed.select("host", "row_key", "html").mapInArrow(
-        _subtrees, "host string, row_key long, subtree long")
-    n_pages = keyed.groupBy("host").agg(F.count("*").alias("n_pages"))
-    templates = (subtrees.groupBy("host", "subtree").agg(F.count("*").alias("n"))
-                 .where(F.col("n") >= MIN_PAGES).join(n_pages, "host")
-                 .where(F.col("n") >= MIN_SHARE * F.col("n_pages")).select("host", "subtree"))
+        _subtrees, "host string, row_key long, main long, subtree long")
+    templates = (subtrees.select("host", "subtree", "main").distinct()
+                 .groupBy("host", "subtree").agg(F.count("*").alias("n"))
+                 .where(F.col("n") >= MIN_TEXTS).select("host", "subtree"))
     of_page = (subtrees.join(templates, ["host", "subtree"]).groupBy("row_key")
                .agg(F.collect_set("subtree").alias("templates")))
     kept = keyed.select("row_key", "page_id", "url", "html")

@@ -167,6 +167,16 @@ def test_main_text_leaves_furniture_out():
     assert page_text.main_text(page_text.parse("<p>plain <i>x</i>"), set()) == "plain x"
 
 
+def test_templates_come_with_different_texts(spark):
+    page = lambda text, more="": f"<body><article><div>{text}</div>{more}</article></body>"
+    pages = [page("copied story")] * 12
+    pages += [page(f"story {i}", "<div>join us</div>" if i < 5 else "") for i in range(88)]
+    rows = [(i, f"http://a.example/{i}", x) for i, x in enumerate(pages)]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in page_text.extract_main_text(table).collect()}
+    assert got == {i: "copied story" if i < 12 else f"story {i - 12}" for i in range(100)}
+
+
 def test_languages_and_quality_of_odd_rows(spark, docs):
     found = language_mixture.identify_languages(docs, docs).collect()
     assert {r.lang_pred for r in found if r.doc_id in (0, 1, 2)} == {"und"}
