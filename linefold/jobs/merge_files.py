@@ -16,12 +16,9 @@ distinct lines so several tasks sort and write files whose name order is the
 line order.
 
 Output safety: an output folder with a ``_SUCCESS`` marker is never touched.
-A folder without it is the remains of a stopped attempt only if it holds
-nothing but the commit protocol's hidden staging area; ``resume=True`` then
-commits a fresh attempt under a new committer attempt number, so the stopped
-attempt's staged files are never merged in, and the committer's own cleanup
-of its staging area leaves the folder holding exactly the new result.  The
-job itself deletes nothing.
+Files move into the output only when the whole result is written.  A run that
+stops meanwhile leaves some part files and no marker; ``resume=True`` adds the
+missing ones if the input is still the same, and else refuses the folder.
 """
 
 from __future__ import annotations
@@ -30,9 +27,10 @@ import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linefold.operators.sets import dedup_records
-from linefold.sinks.commit import OutputExists, prepare_writer
+from linefold.sinks.commit import commit
 from linefold.sinks.text import range_sorted_shards, sorted_single_file, with_trailing_tab
 from linefold.sources.text import read_lines
 
@@ -42,6 +40,13 @@ def merged_lines(spark: SparkSession, inputs: list[str]) -> DataFrame:
     return dedup_records(read_lines(spark, *inputs))
 
 
+def input_state(spark: SparkSession, inputs: list[str]) -> str:
+    """A short text that changes when a file of the inputs is added, removed or written anew."""
+    files = spark.read.format("binaryFile").load(inputs)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "{} files {}".format(*files.agg(F.count("*"), F.sum(mark)).first())
+
+
 def merge_files(spark: SparkSession, inputs: list[str], output: str, shards: int = 1,
                 trailing_tab: bool = True, resume: bool = False) -> None:
     """Merge the files of ``inputs`` into sorted distinct lines at ``output``."""
@@ -49,10 +54,8 @@ def merge_files(spark: SparkSession, inputs: list[str], output: str, shards: int
     ordered = (sorted_single_file(distinct) if shards == 1
                else range_sorted_shards(distinct, shards))
     out = with_trailing_tab(ordered) if trailing_tab else ordered
-    writer = prepare_writer(spark, out, output, resume=resume)
-    if writer is None:
-        raise OutputExists(f"{output} holds a completed result (_SUCCESS); not overwriting")
-    writer.text(output)
+    origin = f"{input_state(spark, inputs)} shards {shards} tab {trailing_tab}"
+    commit(out, output, "text", resume=resume, origin=origin)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -4,7 +4,9 @@ import os
 
 import pytest
 
-from linefold.jobs.merge_files import OutputExists, merge_files
+from linefold.jobs.merge_files import merge_files
+from linefold.sinks import commit
+from linefold.sinks.commit import OutputExists
 from linefold.sources.text import read_lines
 
 
@@ -101,21 +103,63 @@ def test_completed_output_refused(spark, workdir):
     assert merged_bytes(out) == before
 
 
-def test_stopped_attempt_is_replaced(spark, workdir):
+@pytest.mark.parametrize("moved", [0, 1, 2, 3])
+def test_stopped_run_is_finished(spark, workdir, monkeypatch, moved):
+    """A run that stops after some part files are in place ends as if it had never stopped."""
+    src = make(os.path.join(workdir, "in"), {"a": b"\n".join(b"%d" % i for i in range(900))})
+    clean, out = os.path.join(workdir, "clean"), os.path.join(workdir, "out")
+    merge_files(spark, [src], clean, shards=3)
+
+    move, write = commit.Files.move, commit.Files.write
+
+    def stopped_move(files, source, target):
+        if len(glob.glob(os.path.join(out, "part-*"))) == moved:
+            raise KeyboardInterrupt
+        move(files, source, target)
+
+    def stopped_write(files, path, content=""):
+        if path.endswith("_SUCCESS"):
+            raise KeyboardInterrupt
+        write(files, path, content)
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(commit.Files, "move", stopped_move)
+        patch.setattr(commit.Files, "write", stopped_write)
+        merge_files(spark, [src], out, shards=3)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == moved
+    assert not os.path.exists(os.path.join(out, "_SUCCESS"))
+    with pytest.raises(OutputExists):
+        merge_files(spark, [src], out, shards=3)
+    merge_files(spark, [src], out, shards=3, resume=True)
+    assert merged_bytes(out) == merged_bytes(clean)
+    strip = lambda names: sorted(x for x in names if not x.startswith((".", "part-")))
+    assert strip(os.listdir(out)) == strip(os.listdir(clean)) == ["_SUCCESS"]
+
+
+def test_part_of_a_result_from_other_input_is_refused(spark, workdir):
     src = make(os.path.join(workdir, "in"), {"a": b"b\na\n"})
     out = os.path.join(workdir, "out")
-    # What a killed job leaves: staged task output, no _SUCCESS.
-    make(os.path.join(out, "_temporary", "0", "task_202601010000_0001_m_000000"),
-         {"part-00000-old.txt": b"stale\t\n"})
-    make(os.path.join(out, "_temporary", "0", "_temporary", "attempt_202601010000_0001_m_000001_0"),
-         {"part-00001-old.txt": b"partial\t\n"})
-    with pytest.raises(OutputExists):
-        merge_files(spark, [src], out)
-    merge_files(spark, [src], out, resume=True)
-    data, parts = merged_bytes(out)
-    assert data == b"a\t\nb\t\n" and parts == 1
-    left = [os.path.relpath(os.path.join(r, f), out) for r, _, fs in os.walk(out) for f in fs]
-    assert all(n.startswith(("part-", "_SUCCESS", ".")) for n in left), left
+    lines = spark.createDataFrame([("a",), ("b",)], "line string").repartition(2)
+    next(commit.publish(spark, commit.stage(lines, out, "text", "older input"), out))
+    before = sorted(os.listdir(out))
+    with pytest.raises(OutputExists, match="other input"):
+        merge_files(spark, [src], out, resume=True)
+    assert sorted(os.listdir(out)) == before
+
+
+def test_files_of_another_origin_are_refused(spark, workdir):
+    src = make(os.path.join(workdir, "in"), {"a": b"x\n"})
+    out = make(os.path.join(workdir, "out"), {"notes.txt": b"mine\n"})
+    with pytest.raises(OutputExists, match="no stopped run"):
+        merge_files(spark, [src], out, resume=True)
+    assert os.listdir(out) == ["notes.txt"]
+
+
+def test_committed_runs_leave_nothing_beside_the_output(spark, workdir):
+    out = os.path.join(workdir, "out")
+    assert commit.write_once(spark.range(3), out)
+    assert not commit.write_once(spark.range(9), out)
+    assert spark.read.parquet(out).count() == 3 and os.listdir(workdir) == ["out"]
 
 
 def test_read_lines_counts_repeats(spark, workdir):
