@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linefold.sinks.commit import write_once
 
 
-def _committed(spark: SparkSession, folder: str) -> dict[str, str]:
+def committed_runs(spark: SparkSession, folder: str) -> dict[str, str]:
     """Label and path of every committed run under ``folder`` (run=<label> subfolders)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
@@ -36,19 +36,19 @@ def _committed(spark: SparkSession, folder: str) -> dict[str, str]:
             and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))}
 
 
-def _runs(spark: SparkSession, folder: str) -> DataFrame | None:
+def run_rows(spark: SparkSession, folder: str) -> DataFrame | None:
     """Rows of all committed runs under ``folder``."""
-    done = _committed(spark, folder)
+    done = committed_runs(spark, folder)
     return spark.read.parquet(*done.values()) if done else None
 
 
 def _merge_claimed(spark: SparkSession, lines: DataFrame, state: str) -> None:
     """Merge the lines of every run whose files were claimed but not merged yet."""
-    claims = _committed(spark, f"{state}/processed")
-    for label in sorted(claims.keys() - _committed(spark, f"{state}/lines").keys()):
+    claims = committed_runs(spark, f"{state}/processed")
+    for label in sorted(claims.keys() - committed_runs(spark, f"{state}/lines").keys()):
         batch = (lines.join(spark.read.parquet(claims[label]), "file_id")
                  .groupBy("line").agg(F.min("first_month").alias("first_month")))
-        merged = _runs(spark, f"{state}/lines")
+        merged = run_rows(spark, f"{state}/lines")
         if merged is not None:
             batch = batch.join(merged.select("line"), "line", "left_anti")
         write_once(batch, f"{state}/lines/run={label}")
@@ -66,17 +66,17 @@ def merge_run(spark: SparkSession, lines: DataFrame, files: DataFrame, state: st
     """
     _merge_claimed(spark, lines, state)
     todo = files.select("file_id").distinct()
-    processed = _runs(spark, f"{state}/processed")
+    processed = run_rows(spark, f"{state}/processed")
     if processed is not None:
         todo = todo.join(processed, "file_id", "left_anti")
-    attempt = len(_committed(spark, f"{state}/processed"))
+    attempt = len(committed_runs(spark, f"{state}/processed"))
     write_once(todo.withColumn("first_month", F.lit(period_start)),
                f"{state}/processed/run={attempt:06d}-{label}")
     _merge_claimed(spark, lines, state)
 
 
 def merged_set(spark: SparkSession, state: str) -> DataFrame:
-    rows = _runs(spark, f"{state}/lines")
+    rows = run_rows(spark, f"{state}/lines")
     if rows is None:
         return spark.createDataFrame([], "line string, first_month date")
     return rows.select("line", "first_month")

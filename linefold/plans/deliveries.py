@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linefold.functions.lines import utc_date
+from linefold.plans.feeds import VISIBLE_LINES_SQL
 from linefold.plans.quality import VISIBLE_CLASSIFIED_SQL, clean_lines
-from linefold.sources.tables import read_table, visible_files
+from linefold.sources.tables import read_table, visible_files, visible_lines
 
 SESSION_GAP = "5 hours 59 minutes 59 seconds 999 milliseconds 999 microseconds"
 
@@ -119,3 +120,30 @@ SELECT feed, event_id, index_code, ticker, effective_at, received_at AS first_re
        file_id AS first_file_id, (epoch_us(received_at) - epoch_us(effective_at)) / 3.6e9 AS delay_hours
 FROM j WHERE k = 1
 """
+
+
+def contributions(spark: SparkSession, root: str) -> DataFrame:
+    """Per visible file: its lines, distinct lines, and those that no earlier file has.
+
+    A line is credited to the first file that holds it.  Files come in order of
+    receipt, ties by file_id; those without lines have counts of 0.
+    """
+    files = visible_files(spark, root, "feed", "received_at")
+    held = (visible_lines(spark, root, "received_at").groupBy("file_id", "received_at", "line")
+            .agg(F.count("*").alias("n")))
+    counts = held.groupBy("file_id").agg(F.sum("n").alias("lines"), F.count("*").alias("distinct_lines"))
+    news = (held.groupBy("line").agg(F.min(F.struct("received_at", "file_id")).alias("first"))
+            .groupBy(F.col("first.file_id").alias("file_id")).agg(F.count("*").alias("new_lines")))
+    return (files.join(counts, "file_id", "left").join(news, "file_id", "left")
+            .na.fill(0, ["lines", "distinct_lines", "new_lines"]))
+
+
+CONTRIBUTIONS_SQL = VISIBLE_LINES_SQL + """
+, firsts AS (SELECT arg_min(file_id, (received_at, file_id)) AS file_id
+             FROM vl JOIN vf USING (file_id) GROUP BY line)
+SELECT file_id, feed, received_at,
+       (SELECT count(*) FROM vl WHERE vl.file_id = vf.file_id) AS lines,
+       (SELECT count(DISTINCT line) FROM vl WHERE vl.file_id = vf.file_id) AS distinct_lines,
+       (SELECT count(*) FROM firsts WHERE firsts.file_id = vf.file_id) AS new_lines
+FROM vf
+"""
