@@ -238,7 +238,11 @@ def apply_notices(table: DataFrame, pair_notice_rows: DataFrame) -> DataFrame:
     latest = (pair_notice_rows.groupBy(*PAIR)
               .agg(utc_date(F.max("effective_at")).alias("latest")))
     state = latest.join(open_iv, list(PAIR), "left")
-    current = collapse_membership(table)
+    return with_notice_state(collapse_membership(table), state)
+
+
+def with_notice_state(current: DataFrame, state: DataFrame) -> DataFrame:
+    """Apply what notices say of each pair (open_from, latest) to a table with one row per pair."""
     joined = current.join(state, list(PAIR), "full_outer")
     has_notice = F.col("latest").isNotNull()
     keep = ~has_notice | F.col("open_from").isNotNull()
@@ -275,3 +279,37 @@ SELECT index_code, ticker,
 FROM t FULL OUTER JOIN st USING (index_code, ticker)
 WHERE st.latest IS NULL OR st.open_from IS NOT NULL
 """
+
+
+def survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of new constituents that stay longer than so many days, per index provider.
+
+    Memberships still running are counted as long as they have run and never as
+    ended, so they don't bias the estimate (the product-limit estimator).
+    """
+    now = read_table(spark, root, "constituent_events", "effective_at").select(F.max("effective_at")).scalar()
+    length = F.unix_micros(F.coalesce("valid_to", now)) - F.unix_micros("valid_from")
+    providers = read_table(spark, root, "indexes", "index_code", "provider")
+    by_length = (membership_intervals(pair_notices(spark, root)).join(providers, "index_code", "left")
+                 .groupBy("provider", F.floor(length / 8.64e10).alias("days"))
+                 .agg(F.count("*").alias("n"), F.count("valid_to").alias("ended")))
+    shorter = Window.partitionBy("provider").orderBy("days")
+    longer = Window.partitionBy("provider").orderBy(F.desc("days"))
+    return (by_length.withColumn("at_risk", F.sum("n").over(longer)).where("ended > 0")
+            .select("provider", "days", "at_risk", "ended",
+                    F.product(1 - F.col("ended") / F.col("at_risk")).over(shorter).alias("survival")))
+
+
+SURVIVAL_SQL = "WITH x AS (SELECT 1)" + intervals_sql("constituent_events") + """
+, m AS (SELECT provider, valid_to IS NOT NULL AS ended,
+               (epoch_us(coalesce(valid_to, (SELECT max(effective_at) FROM constituent_events)))
+                - epoch_us(valid_from)) // 86400000000 AS days
+        FROM iv LEFT JOIN indexes USING (index_code)),
+r AS (SELECT provider, days, count(*) FILTER (WHERE ended) AS ended,
+             (SELECT count(*) FROM m b WHERE b.days >= m.days
+              AND b.provider IS NOT DISTINCT FROM m.provider) AS at_risk
+      FROM m GROUP BY provider, days HAVING count(*) FILTER (WHERE ended) > 0)
+SELECT provider, days, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY provider ORDER BY days) AS survival
+FROM r
+"""

@@ -17,13 +17,15 @@ result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
-from linefold.functions.lines import VALID, is_visible_path
+from linefold.functions.lines import VALID, is_visible_path, utc_date
 from linefold.operators.validate import classify
 from linefold.plans.deliveries import arrival_sessions
 from linefold.sinks.commit import write_once
@@ -91,74 +93,63 @@ def merge_lines_stream(lines: DataFrame, files: DataFrame, out: str, checkpoint:
 
 # ------------------------------------------------------------ notice dedup
 
-def dedup_notices_stream(notices: DataFrame, out: str, checkpoint: str, arrival: str = "arrival",
-                         horizon: str = "6 hours", available_now: bool = False) -> StreamingQuery:
+def dedup_notices_stream(notices: DataFrame, out: str, checkpoint: str,
+                         available_now: bool = False) -> StreamingQuery:
     """Pass notices through, dropping redelivered copies of an event_id.
 
-    Copies of a notice arrive close together in the stream, so an id is
-    remembered for ``horizon`` of arrival time (the ``arrival`` column, the
-    time the row entered the stream) and then forgotten: state stays
-    bounded, and no row is ever late, because arrival time only grows.
+    A copy may come any time after the first, so every id seen is remembered:
+    one number per notice, in the state store, which lies on disk.
     """
-    cols = [c for c in notices.columns if c != arrival]
-    kept = (notices.withWatermark(arrival, horizon)
-            .dropDuplicatesWithinWatermark(["event_id"]).select(*cols))
-    return _start(kept.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  checkpoint, available_now)
+    return _start(notices.dropDuplicates(["event_id"]).writeStream.format("parquet")
+                  .option("path", out).outputMode("append"), checkpoint, available_now)
 
 
 # ------------------------------------------------------------ windowed counts
 
-def _latest_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """For update-mode outputs: the last written row of each key."""
-    cols = [c for c in df.columns if c not in keys and c != "batch"]
-    best = F.max_by(F.struct(*cols), F.col("batch"))
-    return df.groupBy(*keys).agg(best.alias("r")).select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
-def _notices_once(spark: SparkSession, out: str) -> DataFrame:
-    return committed_batches(spark, out).dropDuplicates(["event_id"])
+def _added_counts(notices: DataFrame, out: str, checkpoint: str, available_now: bool,
+                  count: Callable[[DataFrame], DataFrame]) -> StreamingQuery:
+    """Write what each batch of new notices adds to the counts."""
+    sink = _per_batch(out, lambda batch, _: count(batch))
+    return _start(notices.dropDuplicates(["event_id"]).writeStream.foreachBatch(sink),
+                  checkpoint, available_now)
 
 
 def hourly_change_counts_stream(notices: DataFrame, out: str, checkpoint: str,
                                 available_now: bool = False) -> StreamingQuery:
-    """Collect what hourly ADD and DROP counts need, batch by batch.
+    """Count ADD and DROP notices by hour of effective time, copies once.
 
     Notices can arrive any time after they took effect, so no window is ever
-    closed: each batch stores its notices in a few narrow columns, and
-    ``read_hourly_change_counts`` counts them, each event_id once.
+    closed: each batch writes its own counts, and ``read_hourly_change_counts``
+    adds them up.
     """
-    sink = _per_batch(out, lambda b, _: b.select("event_id", "index_code", "action", "effective_at")
-                      .dropDuplicates(["event_id"]))
-    return _start(notices.writeStream.foreachBatch(sink), checkpoint, available_now)
+    of = lambda action: F.count(F.when(F.col("action") == action, 1))
+    return _added_counts(notices, out, checkpoint, available_now, lambda batch: (
+        batch.groupBy("index_code", F.window("effective_at", "1 hour").start.alias("window_start"))
+        .agg(of("ADD").alias("adds"), of("DROP").alias("drops"))))
 
 
 def read_hourly_change_counts(spark: SparkSession, out: str) -> DataFrame:
     """ADD and DROP counts per index and hour of effective time."""
-    return (_notices_once(spark, out)
-            .groupBy("index_code", F.window("effective_at", "1 hour").alias("w"))
-            .agg(F.count(F.when(F.col("action") == "ADD", 1)).alias("adds"),
-                 F.count(F.when(F.col("action") == "DROP", 1)).alias("drops"))
-            .select("index_code", F.col("w.start").alias("window_start"), "adds", "drops"))
+    return (committed_batches(spark, out).groupBy("index_code", "window_start")
+            .agg(F.sum("adds").alias("adds"), F.sum("drops").alias("drops")))
 
 
 def sliding_change_counts_stream(notices: DataFrame, out: str, checkpoint: str,
                                  available_now: bool = False) -> StreamingQuery:
-    """Collect what sliding counts need, batch by batch, however late it comes."""
-    sink = _per_batch(out, lambda b, _: b.select("event_id", "index_code", "ticker", "published_at")
-                      .dropDuplicates(["event_id"]))
-    return _start(notices.writeStream.foreachBatch(sink), checkpoint, available_now)
+    """Count notices by ticker and quarter of a day, the steps that windows slide by."""
+    return _added_counts(notices, out, checkpoint, available_now, lambda batch: (
+        batch.groupBy("index_code", "ticker", F.window("published_at", "6 hours").start.alias("step"))
+        .agg(F.count("*").alias("n"))))
 
 
 def read_sliding_change_counts(spark: SparkSession, out: str) -> DataFrame:
     """Notices and distinct tickers per index over one-day windows of
     publication time sliding every six hours."""
-    return (_notices_once(spark, out)
-            .groupBy("index_code", F.window("published_at", "24 hours", "6 hours").alias("w"), "ticker")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("index_code", "w")
-            .agg(F.sum("n").alias("notices"), F.count("ticker").alias("tickers"))
-            .select("index_code", F.col("w.start").alias("window_start"), "notices", "tickers"))
+    return (committed_batches(spark, out)
+            .groupBy("index_code", F.window("step", "24 hours", "6 hours").alias("w"), "ticker")
+            .agg(F.sum("n").alias("n"))
+            .groupBy("index_code", F.col("w.start").alias("window_start"))
+            .agg(F.sum("n").alias("notices"), F.count("ticker").alias("tickers")))
 
 
 # ------------------------------------------------------------ arrival sessions
@@ -167,29 +158,19 @@ def arrival_sessions_stream(files: DataFrame, out: str, checkpoint: str,
                             available_now: bool = False) -> StreamingQuery:
     """Sessions of file arrivals per feed, kept current batch by batch.
 
-    Each batch stores its arrivals; the feeds it touched get their sessions
-    recomputed from all their arrivals so far (a feed's arrivals are few,
-    one row per file), so sessions that merge across batches come out whole.
+    The sessions are the query's state, where arrivals extend and join them,
+    however late they come.  Each batch writes all sessions as they are now,
+    which are far fewer than arrivals.  A file must arrive once.
     """
-    spark = files.sparkSession
-
-    def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        arrivals = batch.select("feed", "received_at", "size_bytes", "file_id")
-        write_once(arrivals, batch_folder(f"{out}/arrivals", batch_id))
-        seen = committed_batches(spark, f"{out}/arrivals", before=batch_id + 1)
-        touched = arrivals.select("feed").distinct()
-        mine = seen.join(F.broadcast(touched), "feed", "left_semi").dropDuplicates(["file_id"])
-        return arrival_sessions(mine)
-
-    sink = _per_batch(f"{out}/sessions", step)
-    return _start(files.writeStream.foreachBatch(sink), checkpoint, available_now)
+    sink = _per_batch(out, lambda batch, _: batch)
+    return _start(arrival_sessions(files).writeStream.outputMode("complete").foreachBatch(sink),
+                  checkpoint, available_now)
 
 
 def read_arrival_sessions(spark: SparkSession, out: str) -> DataFrame:
-    """Sessions of each feed as of the last batch that touched the feed."""
-    rows = committed_batches(spark, f"{out}/sessions")
-    last = rows.groupBy("feed").agg(F.max("batch").alias("batch"))
-    return rows.join(last, ["feed", "batch"]).drop("batch")
+    """All sessions after the last committed batch."""
+    rows = committed_batches(spark, out)
+    return rows.where(F.col("batch") == rows.select(F.max("batch")).scalar()).drop("batch")
 
 
 # ------------------------------------------------------------ new pair alerts
@@ -198,28 +179,19 @@ def new_pair_alerts_stream(lines: DataFrame, files: DataFrame, indexes: DataFram
                            checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """One alert per clean pair, the first time a delivered file holds it.
 
-    Each batch keeps, per pair, its earliest sighting (receipt time, file,
-    line) and writes it when the pair is new or the sighting is earlier than
-    any recorded before, so the current first sighting of every pair is the
-    minimum over batches while each pair is alerted in one batch only.
+    The state has each pair's earliest sighting (receipt time, file, line) and
+    the time of the batch that saw it first.  A batch writes the pairs it holds;
+    ``alert`` is set for those that no earlier batch had.  A file received
+    earlier but read later corrects the sighting without a second alert.
     """
-    spark = lines.sparkSession
     visible = files.where(is_visible_path("path")).select("file_id", "received_at")
-
-    def step(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = batch.join(visible, "file_id")
-        valid = classify(rows, indexes).where(F.col("status") == F.lit(VALID))
-        first = (valid.groupBy("index_code", "ticker")
-                 .agg(F.min(F.struct("received_at", "file_id", "line_no")).alias("f")))
-        before = committed_batches(spark, out, before=batch_id)
-        if before is None:
-            return first.withColumn("alert", F.lit(True))
-        known = before.groupBy("index_code", "ticker").agg(F.min("f").alias("g"))
-        joined = first.join(known, ["index_code", "ticker"], "left")
-        return (joined.where(F.col("g").isNull() | (F.col("f") < F.col("g")))
-                .select("index_code", "ticker", "f", F.col("g").isNull().alias("alert")))
-
-    return _start(lines.writeStream.foreachBatch(_per_batch(out, step)), checkpoint, available_now)
+    valid = classify(lines.join(visible, "file_id"), indexes).where(F.col("status") == F.lit(VALID))
+    first = (valid.withColumn("now", F.current_timestamp()).groupBy("index_code", "ticker")
+             .agg(F.min(F.struct("received_at", "file_id", "line_no")).alias("f"),
+                  F.min("now").alias("alerted_at"))
+             .withColumn("alert", F.col("alerted_at") == F.current_timestamp()))
+    sink = _per_batch(out, lambda batch, _: batch)
+    return _start(first.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_new_pair_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -232,53 +204,57 @@ def read_new_pair_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ membership upsert
 
+def _still_open(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Since when a pair has been a member, from its new notices and what is kept of earlier ones.
+
+    A membership is open since the first ADD after the last DROP.  Nothing
+    before the last DROP can matter again, whatever arrives later, so only that
+    DROP and the ADDs after it are kept, as (effective, published, id).
+    """
+    flat, dropped, latest = state.get if state.exists else ([], [], -(2**63))
+    adds, last_drop = set(zip(*[iter(flat)] * 3)), tuple(dropped)
+    for rows in batches:
+        order = list(zip(rows["effective"].tolist(), rows["published"].tolist(), rows["event_id"].tolist()))
+        adds.update(x for x, action in zip(order, rows["action"]) if action == "ADD")
+        last_drop = max([last_drop, *(x for x, action in zip(order, rows["action"]) if action == "DROP")])
+        latest = max(latest, *rows["effective"].tolist())
+    kept = sorted(x for x in adds if x > last_drop)
+    state.update(([n for x in kept for n in x], list(last_drop), latest))
+    yield pd.DataFrame({"index_code": [pair[0]], "ticker": [pair[1]], "latest": [latest],
+                        "open_from": pd.array([kept[0][0] if kept else None], dtype="Int64")})
+
+
 def upsert_membership_stream(notices: DataFrame, table: DataFrame, out: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Keep the membership table current as notices stream in.
 
-    Each batch appends its notices to a log and recomputes only the pairs it
-    touched, from the original table rows and all logged notices of those
-    pairs, so the table is always as if every notice so far had been applied
-    in effective order, whatever order they arrived in.
-
-    Storage is a base snapshot (the collapsed original table, written once)
-    plus one delta folder per batch holding the touched pairs' new rows and
-    a deletion marker for touched pairs that left; a batch writes only what
-    it touched, and a replayed batch finds its folder committed and changes
-    nothing.  ``read_upserted_membership`` takes each pair's latest row.
+    The table as it was is written once.  Each batch then writes, for the pairs
+    it touches, since when they have been members (null: not any more) and when
+    their latest notice took effect, whatever order notices arrive in.
+    ``read_upserted_membership`` puts both together.
     """
-    from linefold.plans.notices import apply_notices, collapse_membership
-
-    spark = notices.sparkSession
-    pair = ["index_code", "ticker"]
-    cols = ["index_code", "ticker", "first_seen", "last_seen", "source_file_id"]
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        write_once(collapse_membership(table).withColumn("deleted", F.lit(False)), f"{out}/base")
-        fresh = batch.where(F.col("ticker").isNotNull()).select(
-            "event_id", "index_code", "ticker", "action", "effective_at", "published_at")
-        write_once(fresh, batch_folder(f"{out}/log", batch_id))
-        log = committed_batches(spark, f"{out}/log", before=batch_id + 1).drop("batch")
-        touched = fresh.select(*pair).distinct()
-        their_notices = log.join(touched, pair, "left_semi").dropDuplicates(["event_id"])
-        kept = apply_notices(table.join(touched, pair, "left_semi"), their_notices).select(*cols)
-        gone = (touched.join(kept, pair, "left_anti")
-                .select(*pair, *[F.lit(None).cast(t).alias(c) for c, t in
-                                 (("first_seen", "date"), ("last_seen", "date"),
-                                  ("source_file_id", "bigint"))]))
-        delta = (kept.withColumn("deleted", F.lit(False))
-                 .unionByName(gone.withColumn("deleted", F.lit(True))))
-        write_once(delta, batch_folder(f"{out}/deltas", batch_id))
-
-    return _start(notices.writeStream.foreachBatch(step), checkpoint, available_now)
+    from linefold.plans.notices import collapse_membership
+
+    write_once(collapse_membership(table), f"{out}/base")
+    rows = notices.where(F.col("ticker").isNotNull()).select(
+        "index_code", "ticker", "event_id", "action", F.unix_micros("effective_at").alias("effective"),
+        F.unix_micros("published_at").alias("published"))
+    touched = rows.groupBy("index_code", "ticker").applyInPandasWithState(
+        _still_open, "index_code string, ticker string, latest long, open_from long",
+        "adds array<long>, last_drop array<long>, latest long", "update", "NoTimeout")
+    sink = _per_batch(f"{out}/touched", lambda batch, _: batch)
+    return _start(touched.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_upserted_membership(spark: SparkSession, out: str) -> DataFrame:
-    """The membership table after every committed batch: per pair, the row of
-    the latest batch that touched it (the base snapshot otherwise)."""
-    base = spark.read.parquet(f"{out}/base").withColumn("batch", F.lit(-1).cast("long"))
-    deltas = committed_batches(spark, f"{out}/deltas")
-    rows = base if deltas is None else base.unionByName(deltas)
-    pair = ["index_code", "ticker"]
-    latest = _latest_rows(rows, pair)
-    return latest.where(~F.col("deleted")).drop("deleted")
+    """The membership table after every committed batch."""
+    from linefold.plans.notices import with_notice_state
+
+    base, pair = spark.read.parquet(f"{out}/base"), ["index_code", "ticker"]
+    touched = committed_batches(spark, f"{out}/touched")
+    if touched is None:
+        return base
+    date = lambda name: utc_date(F.timestamp_micros(f"last.{name}")).alias(name)
+    state = (touched.groupBy(*pair).agg(F.max_by(F.struct("latest", "open_from"), "batch").alias("last"))
+             .select(*pair, date("latest"), date("open_from")))
+    return with_notice_state(base, state)

@@ -12,6 +12,7 @@ CASES = [
     (n.late_notices, n.LATE_NOTICES_SQL),
     (n.conflicting, n.CONFLICTING_SQL),
     (n.days_in_force_2026, n.DAYS_IN_FORCE_SQL),
+    (n.survival, n.SURVIVAL_SQL),
     (n.membership_after_notices, n.MEMBERSHIP_AFTER_NOTICES_SQL),
 ]
 

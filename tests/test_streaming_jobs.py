@@ -41,21 +41,35 @@ def test_distinct_lines_survive_restart(spark, workdir):
     assert got == ["", "X", "x", "y"]
 
 
-def test_notice_dedup_bounded_and_exact(spark, workdir):
+def test_copies_are_dropped_whenever_they_come(spark, workdir):
     source, out, ckpt = (os.path.join(workdir, d) for d in ("src", "out", "ckpt"))
     os.makedirs(source)
     schema = ("event_id long, index_code string, ticker string, action string, "
-              "effective_at timestamp, published_at timestamp, arrival timestamp")
-    def row(eid, k):
-        return (eid, "240", None if eid == 3 else "AB", "ADD", T0, T0 - dt.timedelta(days=eid),
-                T0 + dt.timedelta(seconds=k))
-    start = lambda s: jobs.dedup_notices_stream(s, out, ckpt, horizon="1 hour", available_now=True)
-    land(spark, [row(1, 0), row(2, 1), row(1, 2), row(3, 3)], schema, source, 0)
-    run(spark, source, schema, start)
-    land(spark, [row(2, 4), row(4, 5), row(3, 6)], schema, source, 1)
-    run(spark, source, schema, start)
-    got = sorted(r.event_id for r in spark.read.parquet(out).collect())
-    assert got == [1, 2, 3, 4]
+              "effective_at timestamp, published_at timestamp")
+    row = lambda eid: (eid, "240", None if eid == 3 else "AB", "ADD", T0, T0 - dt.timedelta(days=400 * eid))
+    start = lambda s: jobs.dedup_notices_stream(s, out, ckpt, available_now=True)
+    for k, ids in enumerate([(1, 2, 1, 3), (9,), (2, 4, 3), (1,)]):
+        land(spark, list(map(row, ids)), schema, source, k)
+        run(spark, source, schema, start)
+    assert sorted(r.event_id for r in spark.read.parquet(out).collect()) == [1, 2, 3, 4, 9]
+
+
+def test_pairs_are_alerted_once(spark, workdir):
+    source, out, ckpt = (os.path.join(workdir, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(source)
+    schema = "file_id long, line_no long, line string"
+    files = spark.createDataFrame([(i, f"/l/{i}", T0 + dt.timedelta(days=-i)) for i in range(3)],
+                                  "file_id long, path string, received_at timestamp")
+    indexes = spark.createDataFrame([("240",)], "index_code string")
+    start = lambda s: jobs.new_pair_alerts_stream(s, files, indexes, out, ckpt, available_now=True)
+    for k, rows in enumerate([[(0, 1, "240,A"), (0, 2, "240,A")], [(1, 1, "240,a"), (1, 2, "240,B")],
+                              [(0, 3, "240,B"), (0, 4, "bad")]]):
+        land(spark, rows, schema, source, k)
+        run(spark, source, schema, start)
+    alerts = jobs.committed_batches(spark, out).where("alert").select("batch", "ticker").collect()
+    assert sorted(map(tuple, alerts)) == [(0, "A"), (1, "B")]
+    first = jobs.read_new_pair_alerts(spark, out).select("ticker", "first_file_id", "first_line_no")
+    assert sorted(map(tuple, first.collect())) == [("A", 1, 1), ("B", 1, 2)]
 
 
 def test_sessions_merge_across_batches(spark, workdir):
