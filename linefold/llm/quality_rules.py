@@ -1,9 +1,11 @@
 """Quality rules: plain counts, and likeness to trusted documents.
 
-Words that are much more frequent in rejected documents than in trusted ones
-count against a text, each once, by the log-ratio of the two frequencies.
-Other words count nothing, so a few telling words weigh the same in a long
-text as in a short one.  Every text is held against the same threshold.
+Two multinomials over hashed words are compared: that of trusted documents and
+that of the whole corpus.  A text's likeness is the mean log-ratio of its
+distinct words, so it doesn't depend on length.  A word counts once for a
+document, both when frequencies are learned and when a text is judged; else one
+text that repeats a word ten thousand times would make it look untrusted.
+Every text is held against the same threshold.
 """
 
 from __future__ import annotations
@@ -16,16 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linefold.llm.arrays import IS_SPACE, LOWER, RangeHash, Words, mix, slices, text_column
+from linefold.session import scratch_path
 from linefold.sources.tables import read_table
 
-#: Least sum of log-ratios of a text that is kept.
-THRESHOLD = -2.0
-#: A word counts if its log-ratio is below this.
-TELLING = -1.0
-#: Documents added to both sides of a ratio, so that rare words don't tell.
-PRIOR = 10
-#: About this many labelled documents are learned from, if there are more.
-MAX_LABELLED = 100_000
+#: Least likeness of a text that is kept.
+THRESHOLD = -0.008
+#: A word's log-ratio counts if it is below this; what is above may be chance.
+TELLING = -1.2
+#: Added to both sides of a ratio, so that rare words don't tell.
+PRIOR = 2
+#: Buckets that words are hashed to.
+BUCKETS = 1 << 22
+#: Trusted frequencies are learned from about this many documents, if there are more.
+MAX_TRUSTED = 100_000
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WORDS = 8
@@ -55,40 +60,42 @@ def _earlier_equals(hashes: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray,
 
 
 def distinct_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each distinct word of each text, without regard to case, and its text."""
+    """The bucket of each distinct word of each text, without regard to case, and its text."""
     data = LOWER[data]
     parts = [Words(data, offsets, x) for x in (NOT_LETTER, NOT_SIGN)]
     hashes = np.concatenate([x.hashes(data) for x in parts])
     owner = np.concatenate([np.repeat(np.arange(len(offsets) - 1), np.diff(x.first)) for x in parts])
     _, before = _earlier_equals(hashes, owner)
-    return hashes[~before].view(np.int64), owner[~before]
+    return (hashes[~before] % np.uint64(BUCKETS)).astype(np.int64), owner[~before]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a task's documents have each word, of all and of the trusted ones."""
+    counts = np.zeros((2, BUCKETS), dtype=np.int32)
     for batch in batches:
         data, offsets = text_column(batch.column("text"))
         trusted = batch.column("trusted").to_numpy(zero_copy_only=False).astype(bool)
         for a, b in slices(offsets):
             found, owner = distinct_words(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
-            words, at = np.unique(found, return_inverse=True)
-            n_trusted = np.bincount(at[trusted[a:b][owner]], minlength=len(words))
-            yield pa.RecordBatch.from_pydict({
-                "word": words, "n_trusted": n_trusted,
-                "n_rejected": np.bincount(at, minlength=len(words)) - n_trusted})
+            for side, words in zip(counts, (found, found[trusted[a:b][owner]])):
+                words, n = np.unique(words, return_counts=True)
+                side[words] += n.astype(np.int32)
+    used = np.flatnonzero(counts[0])
+    yield pa.RecordBatch.from_pydict({"word": used.astype(np.int32), "n": counts[0, used],
+                                      "n_trusted": counts[1, used]})
 
 
 def learn_words(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of telling words in order, and their log-ratios, from text and trusted."""
-    sizes = {r.trusted: r["count"] for r in docs.groupBy("trusted").count().collect()}
-    if len(sizes) < 2:
-        return np.zeros(0, dtype=np.int64), np.zeros(0)
-    share = lambda name, trusted: F.col(name) * (sum(sizes.values()) / sizes[trusted]) + PRIOR
-    found = (docs.select("text", "trusted")
-             .mapInArrow(_count_words, "word long, n_trusted long, n_rejected long")
-             .groupBy("word").agg(F.sum("n_trusted").alias("n_trusted"),
-                                  F.sum("n_rejected").alias("n_rejected"))
-             .select("word", F.log(share("n_trusted", True) / share("n_rejected", False)).alias("ratio"))
-             .where(F.col("ratio") < TELLING).toArrow().sort_by("word"))
+    """Buckets of telling words and their log-ratios, from text and trusted of all documents."""
+    path = scratch_path(docs.sparkSession, "word-counts")
+    (docs.select("text", "trusted").mapInArrow(_count_words, "word int, n int, n_trusted int")
+     .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
+     .write.parquet(path))
+    counts = docs.sparkSession.read.parquet(path)
+    n, n_trusted = counts.agg(F.sum("n"), F.sum("n_trusted")).first()
+    share = (n_trusted or 0) / max(n or 0, 1)
+    ratio = F.log((F.col("n_trusted") + PRIOR) / (F.col("n") * share + PRIOR))
+    found = counts.select("word", ratio.alias("ratio")).where(F.col("ratio") < TELLING).toArrow()
     return found["word"].to_numpy(), found["ratio"].to_numpy()
 
 
@@ -119,16 +126,15 @@ def text_counts(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
 def _judge(words: np.ndarray, ratios: np.ndarray):
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(BUCKETS, dtype=np.float32)
+        table[words] = ratios
         for batch in batches:
             data, offsets = text_column(batch.column("text"))
             for a, b in slices(offsets):
                 part, cuts = data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a]
-                likeness = np.zeros(b - a)
-                if len(words):
-                    found, owner = distinct_words(part, cuts)
-                    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
-                    known = words[at] == found
-                    likeness += np.bincount(owner[known], ratios[at[known]], minlength=b - a)
+                found, owner = distinct_words(part, cuts)
+                size = np.maximum(np.bincount(owner, minlength=b - a), 1)
+                likeness = np.bincount(owner, table[found], minlength=b - a) / size
                 yield pa.RecordBatch.from_pydict(
                     {"doc_id": batch.column("doc_id").slice(a, b - a)}
                     | text_counts(part, cuts) | {"likeness": likeness})
@@ -136,31 +142,28 @@ def _judge(words: np.ndarray, ratios: np.ndarray):
     return task
 
 
-def labelled_ids(trusted: DataFrame, rejected: DataFrame, most: int) -> DataFrame:
-    """About ``most`` of the distinct doc_ids, chosen by hash, and whether they are trusted."""
-    ids = (trusted.select("doc_id", F.lit(True).alias("trusted"))
-           .union(rejected.select("doc_id", F.lit(False)))
-           .groupBy("doc_id").agg(F.min("trusted").alias("trusted")))
+def some_ids(ids: DataFrame, most: int) -> DataFrame:
+    """About ``most`` of the distinct doc_ids, chosen by hash."""
+    ids = ids.select("doc_id").distinct()
     share = min(1.0, most / max(1, ids.count()))
     return ids.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
 
 
-def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rejected_ids: DataFrame | None = None,
-                  threshold: float = THRESHOLD, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted_ids: DataFrame, threshold: float = THRESHOLD,
+                  max_trusted: int = MAX_TRUSTED) -> DataFrame:
     """Counts, likeness to trusted documents and verdict for each row of ``docs``.
 
-    ``trusted_ids`` and ``rejected_ids`` list the doc_id of documents to learn
-    from; one in both is rejected.  Without ``rejected_ids`` these are all that
-    are not trusted.  Returns doc_id, the columns of COUNTS, likeness (0 or
-    less), base_failed (too few words, or too many of them in repeated windows)
-    and kept.  A null text has no words and fails.  If either side is empty, the
-    counts alone decide.  About ``max_labelled`` documents at most are learned
-    from, so that their ids can be broadcast and no text is shuffled.
+    ``trusted_ids`` lists the doc_id of documents to learn from.  Returns doc_id,
+    the columns of COUNTS, likeness (0 or less), base_failed (too few words, or
+    too many of them in repeated windows) and kept.  A null text has no words
+    and fails.  Repeated rows are judged alike, and each counts in the corpus.
+    Without trusted documents the counts alone decide.  Corpus frequencies come
+    from all of ``docs``, trusted ones from about ``max_trusted`` documents at
+    most, so that their ids can be broadcast and no text is shuffled.
     """
-    if rejected_ids is None:
-        rejected_ids = docs.select("doc_id").join(trusted_ids.select("doc_id"), "doc_id", "left_anti")
-    ids = labelled_ids(trusted_ids, rejected_ids, max_labelled)
-    words, ratios = learn_words(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id"))
+    ids = some_ids(trusted_ids, max_trusted).withColumn("trusted", F.lit(True))
+    words, ratios = learn_words(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left")
+                                .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     counts = ", ".join(f"{x} long" for x in COUNTS)
     failed = ((F.col("n_words") < MIN_WORDS)
@@ -172,8 +175,6 @@ def judge_quality(docs: DataFrame, trusted_ids: DataFrame, rejected_ids: DataFra
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Quality verdicts for all documents, learned from those labelled good, bad or toxic."""
-    labels = read_table(spark, root, "labels")
-    return judge_quality(read_table(spark, root, "documents"),
-                         labels.where("quality = 1 AND coalesce(toxic, 0) = 0"),
-                         labels.where("quality = 0 OR toxic = 1"))
+    """Quality verdicts for all documents; those labelled good and not toxic are trusted."""
+    trusted = read_table(spark, root, "labels").where("quality = 1 AND coalesce(toxic, 0) = 0")
+    return judge_quality(read_table(spark, root, "documents"), trusted)

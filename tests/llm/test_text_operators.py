@@ -195,13 +195,39 @@ def test_a_few_telling_words_reject_a_long_text(spark):
             words[100], words[300] = "Vilest", "wretch,"
         rows.append((i, " ".join(words)))
     texts = spark.createDataFrame(rows, "doc_id long, text string")
-    labelled = texts.where("doc_id < 150")
-    judged = quality_rules.judge_quality(texts, labelled.where("doc_id % 5 > 0"),
-                                         labelled.where("doc_id % 5 = 0")).collect()
+    trusted = texts.where("doc_id < 150 AND doc_id % 5 > 0")
+    judged = quality_rules.judge_quality(texts, trusted).collect()
     kept = {r.doc_id: r.kept for r in judged if r.doc_id >= 150}
     assert kept == {i: i % 5 > 0 for i in range(150, 200)}
 
 
+def test_likeness_equals_a_plain_version(spark, docs, rows):
+    """The mean log-ratio of distinct words, and the plain counts, with other thresholds for words."""
+    words = lambda text: set(re.findall(r"[^\x00-\x2f:-@\[-`{-\x7f]+|[!-/:-@\[-`{-~]+", (text or "").lower()))
+    trusted = {7, 8, 11, 15}
+    corpus, mine = Counter(), Counter()
+    for doc_id, text, *_ in rows:
+        corpus.update(words(text))
+        mine.update(words(text) if doc_id in trusted else ())
+    share = sum(mine.values()) / sum(corpus.values())
+    ratio = {x: np.log((mine[x] + 2) / (n * share + 2)) for x, n in corpus.items()}
+    told = quality_rules.TELLING
+    quality_rules.TELLING = -0.1
+    got = quality_rules.judge_quality(docs, docs.where(f"doc_id IN {tuple(trusted)}")).collect()
+    quality_rules.TELLING = told
+    want = {}
+    for doc_id, text, *_ in rows:
+        likeness = sum(ratio[x] for x in words(text) if ratio[x] < -0.1) / max(1, len(words(text)))
+        found = words_of(text)
+        lines = [x for x in (text or "").split("\n") if x.strip(" \t\r\v\f")]
+        windows = Counter(tuple(found[i:i + 8]) for i in range(len(found) - 7))
+        repeated = {j for i in range(len(found) - 7) if windows[tuple(found[i:i + 8])] > 1 for j in range(i, i + 8)}
+        want[doc_id] = (round(likeness, 5), len(found), sum(map(len, found)), len(lines) - len(set(lines)),
+                        len(repeated))
+    assert {r.doc_id: (round(r.likeness, 5), r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words)
+            for r in got} == want and any(x[0] for x in want.values())
+
+
 @pytest.mark.parametrize("operator", [
     phrase_dedup.remove_known_phrases, suffix_dedup.remove_repeated_strings,
     near_dedup.near_duplicates, packing.pack_documents, line_chunks.remove_repeated_chunks,
