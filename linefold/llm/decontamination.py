@@ -2,7 +2,8 @@
 
 Word windows of all benchmark items form a hash set that every task receives.
 Each window of each document is looked up in it, and a hit counts after its
-words have been compared.
+words have been compared.  A benchmark too large to be sent is looked up by a
+shuffle of hashes and positions; words are compared where the documents are.
 """
 
 from __future__ import annotations
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 from linefold.sources.tables import read_table
 
 WINDOW_WORDS = 10
-#: Most benchmark windows that are sent to every task (some 200 bytes each);
-#: with more of them both sides are shuffled.
-MAX_SENT_WINDOWS = 1_000_000
+#: Most bytes of benchmark windows that are sent to every task; if there are
+#: more, the windows' hashes are looked up by a shuffle.
+MAX_SENT_BYTES = 128 << 20
 #: What separates words: all of ASCII but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -63,37 +64,58 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
         F.collect_set(F.col("item_id").cast("string")).alias("items"))
 
 
-def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
+def row_key() -> Column:
+    """Two hashes that tell documents apart; rows equal in doc_id and text share them."""
+    return F.struct(F.xxhash64("doc_id", "text").alias("a"),
+                    F.xxhash64("text", "doc_id").alias("b")).alias("row_key")
+
+
+def _hits(worded: DataFrame, known: DataFrame, size: int, sent: bool) -> DataFrame:
+    """Places (from 0) of the ``known`` windows of ``size`` words: row_key, at, items."""
+    # The outer form spares a filter on empty lists, which would work out all hashes twice.
+    hashed = with_window_hashes(worded, size).select(
+        "row_key", "words", F.posexplode_outer("hashes").alias("at", "hash"))
+    same = F.expr(f"slice(words, at + 1, {size}) = window")
+    if sent:
+        return hashed.join(F.broadcast(known), "hash").where(same).select("row_key", "at", "items")
+    # Only hashes and places travel, and the documents that may have a hit.
+    places = (hashed.select("row_key", "at", "hash").join(known.select("hash").distinct(), "hash")
+              .groupBy("row_key").agg(F.collect_set(F.struct("at", "hash")).alias("places")))
+    return (worded.join(places, "row_key").select("row_key", "words", F.inline("places"))
+            .select("row_key", "at", "hash", F.expr(f"slice(words, at + 1, {size})").alias("found"))
+            .join(known, "hash").where("found = window").select("row_key", "at", "items"))
+
+
+def find_leaks(docs: DataFrame, items: DataFrame, max_sent_bytes: int = MAX_SENT_BYTES) -> DataFrame:
     """Benchmark passages in each row of ``docs``.
 
     A window is 10 consecutive words of an item; an item with fewer is one
     window.  Adds n_words, n_hit (words inside any hit), item_ids (of the items
     hit, as strings in order) and contaminated to the columns of ``docs``,
     replacing columns with these names.  A null text has no words.  Null
-    texts among ``items`` are ignored.
+    texts among ``items`` are ignored, and without items nothing is hit.
+    Repeated rows each have their result, and repeated items change nothing.
     """
     docs = docs.drop("n_words", "n_hit", "item_ids", "contaminated")
     windows = benchmark_windows(items)
-    sizes = windows.groupBy("size").count().collect()  # one row for each size up to 10
-    few = sum(r["count"] for r in sizes) <= MAX_SENT_WINDOWS
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), words_of("text").alias("words"))
+    text_bytes = F.octet_length(F.array_join("window", "  ")) + F.octet_length(F.array_join("items", "  "))
+    sizes = (windows.groupBy("size").agg(F.sum(text_bytes + 64).alias("n_bytes"))
+             .collect())  # one row for each size up to 10
+    sent = sum(r.n_bytes for r in sizes) <= max_sent_bytes
+    keyed = docs.select(row_key(), words_of("text").alias("words"))
     hits = None
     for size in sorted(r["size"] for r in sizes) or [WINDOW_WORDS]:
         known = (with_window_hashes(windows.where(F.col("size") == size)
                                     .withColumn("words", F.col("window")), size)
                  .select(F.col("hashes")[0].alias("hash"), "window", "items"))
-        # The outer form spares a filter on empty lists, which would work out all hashes twice.
-        found = (with_window_hashes(keyed, size)
-                 .select("row_key", "words", F.posexplode_outer("hashes").alias("at", "hash"))
-                 .join(F.broadcast(known) if few else known, "hash")
-                 .where(F.expr(f"slice(words, at + 1, {size}) = window"))
-                 .select("row_key", "items", F.expr(f"sequence(at, at + {size - 1})").alias("hit")))
+        found = _hits(keyed, known, size, sent).select(
+            "row_key", "items", F.expr(f"sequence(at, at + {size - 1})").alias("hit"))
         hits = found if hits is None else hits.unionByName(found)
     distinct = lambda column: F.array_distinct(F.flatten(F.collect_set(column)))
     leaks = hits.groupBy("row_key").agg(F.size(distinct("hit")).alias("n_hit"),
                                         F.sort_array(distinct("items")).alias("item_ids"))
     columns = [F.col(f"`{c}`") for c in docs.columns]
-    counted = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.struct(*columns).alias("row"),
+    counted = docs.select(row_key(), F.struct(*columns).alias("row"),
                           F.coalesce(F.size(words_of("text")), F.lit(0)).alias("n_words"))
     return (counted.join(leaks, "row_key", "left")
             .select("row.*", F.greatest("n_words", F.lit(0)).cast("long").alias("n_words"),

@@ -159,6 +159,36 @@ def test_benchmark_passages_are_found(spark, docs):
     assert got[4].n_hit == 4 and got[4].item_ids == ["1"] and got[0].n_words == 0
 
 
+@pytest.mark.parametrize("sent", [0, 1 << 20])
+def test_leaks_equal_a_plain_version(spark, docs, rows, sent):
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+",
+                                    re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
+    long = [x[1] for x in rows if x[1] and x[1].count(" ") == 59]
+    items = [(1, long[0]), (2, " ".join(long[3].split(" ")[20:33])), (3, None), (4, "B c"), (5, "!"),
+             (2, " ".join(long[3].split(" ")[20:33])), (6, "ab " * 11), (7, long[0][:60]), (8, "no such words")]
+    want = {}
+    for doc_id, text, *_ in rows:
+        found, hit, ids = words(text), set(), set()
+        for item_id, item in items:
+            item = words(item)
+            size = min(10, len(item))
+            windows = {tuple(item[i:i + size]) for i in range(len(item) - size + 1)} if size else set()
+            at = [i for i in range(len(found) - size + 1) if tuple(found[i:i + size]) in windows]
+            hit |= {j for i in at for j in range(i, i + size)}
+            ids |= {str(item_id)} if at else set()
+        want[doc_id] = len(found), len(hit), sorted(ids), bool(hit)
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), sent)
+    got = found.collect()
+    assert len(got) == len(rows) and {r.doc_id: (r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in got} == want
+    assert sum(x[3] for x in want.values()) > 5
+
+
+def test_no_documents_and_no_items(spark, docs):
+    items = spark.createDataFrame([], "item_id long, text string")
+    assert decontamination.find_leaks(docs, items).where("contaminated OR n_hit > 0").count() == 0
+    assert decontamination.find_leaks(docs.limit(0), items).count() == 0
+
+
 def test_main_text_leaves_furniture_out():
     page = ("<html><head><title>T</title></head><body><nav>menu</nav><div class='cookie-notice'>ok</div>"
             "<article><h1>Head</h1><p>One &amp; <b>t</b>wo<br>three<p>four</p><form>mail</form>"
