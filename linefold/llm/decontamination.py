@@ -13,6 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linefold.llm.rows import row_key
 from linefold.sources.tables import read_table
 
 WINDOW_WORDS = 10
@@ -64,12 +65,6 @@ def benchmark_windows(items: DataFrame) -> DataFrame:
         F.collect_set(F.col("item_id").cast("string")).alias("items"))
 
 
-def row_key() -> Column:
-    """Two hashes that tell documents apart; rows equal in doc_id and text share them."""
-    return F.struct(F.xxhash64("doc_id", "text").alias("a"),
-                    F.xxhash64("text", "doc_id").alias("b")).alias("row_key")
-
-
 def _hits(worded: DataFrame, known: DataFrame, size: int, sent: bool) -> DataFrame:
     """Places (from 0) of the ``known`` windows of ``size`` words: row_key, at, items."""
     # The outer form spares a filter on empty lists, which would work out all hashes twice.
