@@ -70,7 +70,8 @@ def _hits(worded: DataFrame, known: DataFrame, size: int, sent: bool) -> DataFra
     # The outer form spares a filter on empty lists, which would work out all hashes twice.
     hashed = with_window_hashes(worded, size).select(
         "row_key", "words", F.posexplode_outer("hashes").alias("at", "hash"))
-    same = F.expr(f"slice(words, at + 1, {size}) = window")
+    # Not written as an equation: that would be a second join key, worked out for every window.
+    same = F.expr(f"array_contains(array(window), slice(words, at + 1, {size}))")
     if sent:
         return hashed.join(F.broadcast(known), "hash").where(same).select("row_key", "at", "items")
     # Only hashes and places travel, and the documents that may have a hit.
