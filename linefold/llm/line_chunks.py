@@ -24,7 +24,8 @@ from linefold.sources.tables import read_table
 CHUNK_LINES = 4
 #: Occurrences of a passage whose bytes are compared in one task.
 COMPARED_AT_ONCE = 20_000
-FILLED = "trim(BOTH ' \t\r' FROM {}) <> ''"
+#: Whether a line has more than blanks.
+FILLED = "trim(LEADING ' \t\r' FROM {}) <> ''"
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
@@ -33,22 +34,22 @@ def line_chunks(docs: DataFrame) -> DataFrame:
     pairs has start, end and hash of every two neighbours of which the first is
     in the chunk.  rank puts documents in order.
     """
+    # Without filters on the lists: they'd be pushed to the scan and split a text once for each line.
     lines = docs.select(row_key(), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("rank"),
                         F.split("text", "\n").alias("lines"))
     filled = (lines.withColumn("filled", F.expr(
         f"filter(sequence(1, size(lines)), i -> {FILLED.format('lines[i - 1]')})"))
-        .where(F.size("filled") >= 2)
         .select("row_key", "rank", "filled", F.expr("transform(filled, i -> xxhash64(lines[i - 1]))")
                 .alias("hashes")))
-    rolled = filled.withColumn("pairs", F.expr("""transform(sequence(1, size(filled) - 1), i -> named_struct(
-        'start', filled[i - 1], 'end', filled[i], 'hash', xxhash64(hashes[i - 1], hashes[i])))"""))
-    cut = rolled.withColumn("cuts", F.expr(f"""concat(array(0), filter(sequence(1, size(pairs)),
-        i -> pmod(pairs[i - 1].hash, {CHUNK_LINES}) = 0), array(size(filled)))"""))
-    chunks = F.expr("""transform(sequence(1, size(cuts) - 1), k -> named_struct(
+    rolled = filled.withColumn("pairs", F.expr("""transform(slice(filled, 1, greatest(size(filled) - 1, 0)),
+        (line, i) -> named_struct('start', line, 'end', filled[i + 1], 'hash', xxhash64(hashes[i], hashes[i + 1])))"""))
+    cut = rolled.withColumn("cuts", F.expr(f"""concat(array(0), filter(transform(pairs,
+        (x, i) -> IF(pmod(x.hash, {CHUNK_LINES}) = 0, i + 1, 0)), i -> i > 0), array(size(filled)))"""))
+    chunks = F.expr("""CASE WHEN size(filled) >= 2 THEN transform(sequence(1, size(cuts) - 1), k -> named_struct(
         'start', filled[cuts[k - 1]], 'end', filled[cuts[k] - 1], 'n_lines', cuts[k] - cuts[k - 1],
         'hash', xxhash64(slice(hashes, cuts[k - 1] + 1, cuts[k] - cuts[k - 1])),
-        'pairs', slice(pairs, cuts[k - 1] + 1, cuts[k] - cuts[k - 1])))""")
-    return cut.select("row_key", "rank", F.inline(chunks))
+        'pairs', slice(pairs, cuts[k - 1] + 1, cuts[k] - cuts[k - 1]))) END""")
+    return cut.select("row_key", "rank", F.inline_outer(chunks)).where("start IS NOT NULL")
 
 
 def _repeated(places: DataFrame, n_places: int) -> DataFrame:
@@ -65,19 +66,21 @@ def _with_bytes(docs: DataFrame, places: DataFrame) -> DataFrame:
     wanted = places.select(*columns, F.lit(True).alias("later")).union(
         places.select("first.row_key", "first.start", "first.end", "hash", "n", F.lit(False)).distinct())
     wanted = wanted.groupBy("row_key").agg(F.collect_list(F.struct(*columns[1:], "later")).alias("wanted"))
-    passage = F.expr(f"""transform(wanted, x -> named_struct(
+    # The list of one list of lines has the text split once, not for each passage.
+    passage = F.expr(f"""flatten(transform(array(split(text, '\n')), lines -> transform(wanted, x -> named_struct(
         'start', x.start, 'end', x.end, 'hash', x.hash, 'n', x.n, 'later', x.later, 'passage', array_join(
-            filter(slice(lines, x.start, x.end - x.start + 1), y -> {FILLED.format('y')}), '\n')))""")
+            filter(slice(lines, x.start, x.end - x.start + 1), y -> {FILLED.format('y')}), '\n')))))""")
     path = scratch_path(spark, "repeated-passages")
-    (docs.select(row_key(), "text").join(wanted, "row_key").withColumn("lines", F.split("text", "\n"))
-     .select("row_key", F.inline(passage)).write.parquet(path))
+    (docs.select(row_key(), "text").join(wanted, "row_key")
+     .select("row_key", F.inline_outer(passage)).write.parquet(path))
     passages = spark.read.parquet(path)
     # Occurrences of a common passage are dealt out, and its first one goes to each part.
     parts = F.floor(F.col("n") / COMPARED_AT_ONCE)
     later = passages.where("later").withColumn("part", F.pmod(F.xxhash64("row_key", "start"), parts + 1))
     first = (passages.where("NOT later").withColumn("part", F.explode(F.sequence(F.lit(0), parts)))
              .select("hash", "part", F.col("passage").alias("source")))
-    return later.join(first, ["hash", "part"]).where("passage = source").select("row_key", "start", "end")
+    same = "array_contains(array(passage), source)"  # no equation: passages are no keys to sort by
+    return later.join(first, ["hash", "part"]).where(same).select("row_key", "start", "end")
 
 
 def remove_repeated_chunks(docs: DataFrame) -> DataFrame:
