@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -189,12 +190,45 @@ def test_no_documents_and_no_items(spark, docs):
     assert decontamination.find_leaks(docs.limit(0), items).count() == 0
 
 
-def test_main_text_leaves_furniture_out():
-    page = ("<html><head><title>T</title></head><body><nav>menu</nav><div class='cookie-notice'>ok</div>"
-            "<article><h1>Head</h1><p>One &amp; <b>t</b>wo<br>three<p>four</p><form>mail</form>"
-            "<script>var t='</p>'</script></article><div id=comments>me too</div><footer>f</footer>")
-    assert page_text.main_text(page_text.parse(page), set()) == "Head One & two three four"
-    assert page_text.main_text(page_text.parse("<p>plain <i>x</i>"), set()) == "plain x"
+def main_text(page):
+    return " ".join(page_text.PageReader(page).main()[0])
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title></head><body><nav>menu</nav><div class='cookie-notice'>ok</div>"
+     "<article><h1>Head</h1><p>One &amp; <b>t</b>wo<br>three<p>four</p><form>mail</form>"
+     "<script>var t='</p>'</script></article><div id=comments>me too</div><footer>f</footer>",
+     "Head One & two three four"),
+    ("<p>plain <i>x</i>", "plain x"),
+    ("<article><p>One<p class=promo>Ad<p>Real text<p>More</article>", "One Real text More"),
+    ("<ul><li>a<li class='ad box'>b<li>c<ul><li>d</ul>e</ul>", "a c d e"),
+    ("<table><tr><td>a<td class=ads>b<td>c<tr><td>d</div></table>e", "a c d e"),
+    ("<article><section class='social-history'>How people met</section></article>", "How people met"),
+    ("<head><title>T</title><meta x><p>1 < 2 &lt; 3<!-- > --> <img alt='>'>4", "1 < 2 < 3 4"),
+    ("a<!-- no end", "a"), ("a<p title='no end", "a"), ("a<script>no end", "a"), ("a</b></p>b", "a b")])
+def test_main_text_leaves_furniture_out(page, text):
+    assert main_text(page) == text
+
+
+@pytest.mark.parametrize("part", ['<a href="', "<a ", "<p>x", "<div>x", "<!--", "<b>x</i>", "<td>x</div>", "='", "<", "&",
+                                  "<a class=", "<script>", "<li><ul>"])
+def test_time_to_read_a_page_is_in_proportion_to_its_length(part):
+    started = time.process_time()
+    main_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 20
+
+
+def test_notices_of_a_site_go_from_pages_without_article(spark):
+    notice = "<div><p>Our offices move in May.</p></div>"  # made up, like the stories
+    pages = [(i, f"http://{'a' if i < 6 else 'b'}.example/{i}", f"<body><div><p>Story {i}</p>{notice}<p>End</p></div>")
+             for i in range(8)]
+    pages += [(8, "http://a.example/8", None), (9, None, ""), (None, None, "<p>x"), (0, *pages[0][1:])]
+    table = spark.createDataFrame([(*x, "t", 1) for x in pages],
+                                  "page_id long, url string, html string, text string, row int")
+    got = Counter((r.page_id, r.text) for r in page_text.extract_main_text(table).collect())
+    assert got == Counter([*((i, f"Story {i} End") for i in (0, *range(6))), (8, ""), (9, ""), (None, "x"),
+                           *((i, f"Story {i} Our offices move in May. End") for i in (6, 7))])
+    assert page_text.extract_main_text(table.limit(0)).count() == 0
 
 
 def test_templates_come_with_different_texts(spark):
