@@ -93,6 +93,35 @@ def test_near_duplicates_share_a_component(docs, rows):
     assert {r.doc_id: r.n_shingles for r in got} == {k: len(v) for k, v in sets.items()}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_families_of_many_blocks_keep_every_link(spark, monkeypatch, percent):
+    """Made-up texts: many edits of a few that share passages, so that bands hold several groups."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 8)
+    rng = random.Random(percent)
+    word = lambda: f"w{rng.randrange(10**6)}"
+    base = [word() for _ in range(120)]
+    texts = []
+    for share in (0, 18, 22, 60):
+        hub = base[share:] + [word() for _ in range(share)]
+        for _ in range(40):
+            text = list(hub)
+            for _ in range(rng.randrange(4)):
+                text[rng.randrange(len(text))] = word()
+            texts.append(" ".join(text))
+    rng.shuffle(texts)
+    sets = [{tuple(x[i:i + 5]) for i in range(len(x) - 4)} for x in map(str.split, texts)]
+    component = list(range(len(sets)))
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a)
+             if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    for _ in range(9):
+        for a, b in pairs:
+            component[a] = component[b] = min(component[a], component[b])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_dedup.near_duplicates(docs, percent).collect()
+    assert [x[1] for x in sorted((r.doc_id, r.component_id) for r in got)] == component
+    assert 1 < len(set(component)) < 120
+
+
 def test_packed_pieces_cover_every_token_once(docs, rows):
     pieces = packing.pack_documents(docs.where("doc_id <> 9")).collect()
     counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, 1024).collect()}
