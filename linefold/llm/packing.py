@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -78,7 +79,7 @@ def fill_windows(rests: Rests, tiers: tuple[int, ...] = TIERS) -> Iterator[tuple
             yield tier, window
 
 
-def _pack(content: str, tiers: tuple[int, ...]):
+def _pack(content: str, tiers: tuple[int, ...], keep_ids: bool):
     longest = tiers[0]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,8 @@ def _pack(content: str, tiers: tuple[int, ...]):
                 doc_id, ids = waiting[doc]
                 out.append((doc_id, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]),
                             len(ids) // 4, task_id + n_windows, at, tier or longest,
-                            task_id + (step << 10) + tier // tiers[-1]))
+                            task_id + (step << 10) + tier // tiers[-1],
+                            *([np.frombuffer(ids, np.int32, length, 4 * start)] if keep_ids else ())))
                 at += length
             windows[tier] += 1
             n_windows += 1
@@ -112,8 +114,9 @@ def _pack(content: str, tiers: tuple[int, ...]):
             if schema is None:
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id",
                          "offset", "window", "step_group"]
-                schema = pa.schema([(n, batch.schema.field("doc_id").type if n == "doc_id"
-                                     else pa.int64()) for n in names])
+                names += ["ids"] if keep_ids else []
+                types = {"doc_id": batch.schema.field("doc_id").type, "ids": pa.list_(pa.int32())}
+                schema = pa.schema([(n, types.get(n, pa.int64())) for n in names])
             _, offsets = text_column(batch.column("text"))
             doc_ids = batch.column("doc_id").to_pylist()
             for a, b in slices(offsets, BLOCK_BYTES):
@@ -144,21 +147,22 @@ def _pack(content: str, tiers: tuple[int, ...]):
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None,
-                   tiers: tuple[int, ...] = TIERS) -> DataFrame:
+                   tiers: tuple[int, ...] = TIERS, keep_ids: bool = False) -> DataFrame:
     """Pack all documents into windows of the given lengths (powers of two, longest first).
 
     A document is its token ids and an end token 0; a null or empty text is
     the end token alone.  Returns one row per piece: doc_id, start and length
     in the document, ids_crc32, doc_tokens, sequence_id and offset in that
-    sequence, window (its length) and step_group.  Each token lies in exactly
-    one piece.  Every task packs what it reads, so nothing is shuffled, and
-    leaves at most one window that isn't full.  Other columns are ignored.
+    sequence, window (its length) and step_group; ``keep_ids`` adds ids, the
+    piece's token ids.  Each token lies in exactly one piece, and repeated rows
+    are packed each.  Every task packs what it reads, so nothing is shuffled,
+    and leaves at most one window that isn't full.  Other columns are ignored.
     """
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        _pack(tokens.tokenizer_json(tokenizer_file), tiers),
+        _pack(tokens.tokenizer_json(tokenizer_file), tiers, keep_ids),
         f"doc_id {id_type}, start long, length long, ids_crc32 long, doc_tokens long, "
-        "sequence_id long, offset long, window long, step_group long")
+        "sequence_id long, offset long, window long, step_group long" + ", ids array<int>" * keep_ids)
 
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:

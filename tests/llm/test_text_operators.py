@@ -4,10 +4,12 @@ import os
 import random
 import re
 import time
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from linefold.llm import (decontamination, language_mixture, line_chunks, near_dedup, packing,
                           page_text, phrase_dedup, quality_rules, suffix_dedup, token_counts)
@@ -123,7 +125,12 @@ def test_families_of_many_blocks_keep_every_link(spark, monkeypatch, percent):
 
 
 def test_packed_pieces_cover_every_token_once(docs, rows):
-    pieces = packing.pack_documents(docs.where("doc_id <> 9")).collect()
+    pieces = packing.pack_documents(docs.where("doc_id <> 9"), keep_ids=True).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t, *_ in rows}
+    for p in pieces:
+        assert p.ids == ids[p.doc_id][p.start:p.start + p.length]
+        assert p.ids_crc32 == zlib.crc32(np.array(p.ids, "<u4").tobytes())
     counts = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, 1024).collect()}
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
     for p in pieces:
@@ -142,7 +149,6 @@ def test_packed_pieces_cover_every_token_once(docs, rows):
 
 
 def test_prefix_counts_are_those_of_the_tokenizer(docs):
-    from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     found = token_counts.count_tokens(docs.where("doc_id < 9"), 50, keep_table=True).collect()
     for row, text in ((r, t) for r in found for i, t, *_ in made_up_texts() if i == r.doc_id):
