@@ -1,7 +1,9 @@
 """From raw documents to packed training windows, in five stages.
 
 Each stage takes what the one before kept, and writes Parquet that the next
-one reads.  All but the last return the columns of ``documents``.
+one reads.  All but the last return the columns of ``documents``; columns
+beyond these are left out.  A document without text has no language and goes
+first.  Repeated rows share their fate.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,7 +21,13 @@ MIN_LANGUAGE_SHARE = 0.4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a recognisable main language."""
+    """Drop documents without a recognisable main language.
+
+    Languages are learned from the labels in the column lang; without any
+    label there is nothing to go by, and all documents stay.
+    """
+    if docs.where((F.col("lang").isNotNull()) & F.col("text").rlike(r"\p{L}")).isEmpty():
+        return docs.select(*COLUMNS)
     found = language_mixture.identify_languages(docs, docs)
     return found.where((F.col("lang_pred") != language_mixture.UNKNOWN)
                        & (F.col("score") >= MIN_LANGUAGE_SHARE)).select(*COLUMNS)
@@ -47,8 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack what is left into training windows."""
-    return packing.pack_documents(docs)
+    """Pack what is left into training windows, with their token ids."""
+    return packing.pack_documents(docs, keep_ids=True)
 
 
 STAGES = [
