@@ -1,9 +1,9 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Each page is read once into blocks of text and hashes of its element subtrees.
-Subtrees are counted per host.  One that comes with several different main
-texts is template, and its blocks are left out wherever it stands; copies of a
-page count once, so an article is not taken for template.  Page furniture that
+Pages are read into blocks of text and hashes of their element subtrees, which
+are counted per host.  A subtree that comes with several different main texts
+is template, and its blocks are left out wherever it stands; copies of a page
+count once, so an article is not taken for template.  Page furniture that
 differs from page to page (menus, adverts, forms, comments) is known by its
 element, or by a class, id or role that names nothing else.
 """
@@ -235,28 +235,29 @@ class PageReader:
                 [(x, kept[a], kept[b]) for x, a, b in self.subtrees if kept[a] < kept[b]])
 
 
-READ = "blocks array<string>, main long, subtrees array<struct<subtree: long, first: int, end: int>>"
+SUBTREES = "array<struct<subtree: long, first: int, end: int>>"
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of each page's main text, and its subtrees, told apart by host."""
     tree = pa.list_(pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
     for batch in batches:
-        blocks, mains, subtrees = [], [], []
+        mains, subtrees = [], []
         for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
             text, found = PageReader(page or "").main()
             of_host = xxhash.xxh3_64_intdigest(host)
-            blocks.append(text)
             mains.append(xxhash.xxh3_64_intdigest("\0".join(text)) - (1 << 63))
             subtrees.append([{"subtree": (x ^ of_host) - (1 << 63), "first": a, "end": b} for x, a, b in found])
-        yield pa.RecordBatch.from_pydict({n: batch.column(n) for n in ("page_id", "url")} | {
-            "blocks": pa.array(blocks, pa.list_(pa.string())), "main": pa.array(mains, pa.int64()),
-            "subtrees": pa.array(subtrees, tree)})
+        yield pa.RecordBatch.from_pydict({"page": batch.column("page"), "main": pa.array(mains, pa.int64()),
+                                          "subtrees": pa.array(subtrees, tree)})
 
 
-def _without_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each page without the blocks of its templates."""
     for batch in batches:
         texts = []
-        for blocks, templates in zip(batch.column("blocks").to_pylist(), batch.column("templates").to_pylist()):
+        for page, templates in zip(batch.column("html").to_pylist(), batch.column("templates").to_pylist()):
+            blocks, _ = PageReader(page or "").main()
             at, left = 0, []
             for x in sorted(templates or (), key=lambda x: x["first"]):
                 left += blocks[at:x["first"]]
@@ -277,22 +278,24 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     page when templates are sought.  Other columns are ignored.
     """
     spark = pages.sparkSession
-    ids = list(pages.select("page_id", "url").schema)
-    read = (pages.select("page_id", "url", "html", F.coalesce(F.lower(F.expr("try_parse_url(url, 'HOST')")), F.lit(""))
-                         .alias("host"))
-            .mapInArrow(_read, T.StructType([*ids, *T.StructType.fromDDL(READ)])))
-    path = scratch_path(spark, "page-blocks")
-    read.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    keyed = pages.select(
+        "page_id", "url", "html", F.coalesce(F.lower(F.expr("try_parse_url(url, 'HOST')")), F.lit("")).alias("host"),
+        F.struct(F.xxhash64("page_id", "url", "html").alias("a"), F.xxhash64("html", "url", "page_id").alias("b"))
+        .alias("page"))
+    path = scratch_path(spark, "page-subtrees")
+    (keyed.select("page", "host", "html")
+     .mapInArrow(_subtrees, f"page struct<a: long, b: long>, main long, subtrees {SUBTREES}").write.parquet(path))
     read = spark.read.parquet(path)
-    subtrees = read.select("row", "main", F.inline("subtrees"))
+    subtrees = read.select("page", "main", F.inline("subtrees"))
     templates = (subtrees.groupBy("subtree", "main").agg(F.count("*").alias("n"))
                  .groupBy("subtree").agg(F.count("*").alias("n_texts"), F.sum("n").alias("n"))
                  .where(F.col("n_texts") >= MIN_TEXTS).select("subtree", "n"))
     n_subtrees = read.agg(F.sum(F.size("subtrees"))).first()[0] or 0
     of_page = (join_by_use(subtrees.drop("main"), templates, "subtree", n_subtrees)
-               .groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("templates")))
-    return (read.join(of_page, "row", "left").select("page_id", "url", "blocks", "templates")
-            .mapInArrow(_without_templates, T.StructType([*ids, T.StructField("text", T.StringType())])))
+               .groupBy("page").agg(F.collect_set(F.struct("first", "end")).alias("templates")))
+    schema = T.StructType([*pages.select("page_id", "url").schema, T.StructField("text", T.StringType())])
+    return (keyed.join(of_page, "page", "left").select("page_id", "url", "html", "templates")
+            .mapInArrow(_extract, schema))
 
 
 def main_text_of_pages(spark: SparkSession, root: str) -> DataFrame:
