@@ -306,7 +306,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     (join_by_use(bands, heads, "band", BANDS * n_sets).select("band", "doc_id", "head").distinct()
      .write.parquet(path))
     bands = spark.read.parquet(path)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Texts that share a band are few, and used twice.  A merge join finds them at every size.
+    path = scratch_path(spark, "candidate-texts")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+     .join(bands.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi").write.parquet(path))
+    texts = spark.read.parquet(path)
     path = scratch_path(spark, "similar-pairs")
     _links_to_heads(texts, sets, bands, percent).unionByName(copies).write.parquet(path)
     links = spark.read.parquet(path)
