@@ -17,15 +17,14 @@ result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from linefold.functions.lines import VALID, is_visible_path, utc_date
+from linefold.operators.history import ORDER, PAIR
 from linefold.operators.validate import classify
 from linefold.plans.deliveries import arrival_sessions
 from linefold.sinks.commit import write_once
@@ -204,57 +203,45 @@ def read_new_pair_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------ membership upsert
 
-def _still_open(pair: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Since when a pair has been a member, from its new notices and what is kept of earlier ones.
+def standing_notices(notices: DataFrame) -> DataFrame:
+    """Each pair's notices from its last DROP on.
 
     A membership is open since the first ADD after the last DROP.  Nothing
-    before the last DROP can matter again, whatever arrives later, so only that
-    DROP and the ADDs after it are kept, as (effective, published, id).
+    before that DROP can matter again, whatever arrives later, so what is left
+    of two sets of notices says the same together as the sets themselves.
     """
-    flat, dropped, latest = state.get if state.exists else ([], [], -(2**63))
-    adds, last_drop = set(zip(*[iter(flat)] * 3)), tuple(dropped)
-    for rows in batches:
-        order = list(zip(rows["effective"].tolist(), rows["published"].tolist(), rows["event_id"].tolist()))
-        adds.update(x for x, action in zip(order, rows["action"]) if action == "ADD")
-        last_drop = max([last_drop, *(x for x, action in zip(order, rows["action"]) if action == "DROP")])
-        latest = max(latest, *rows["effective"].tolist())
-    kept = sorted(x for x in adds if x > last_drop)
-    state.update(([n for x in kept for n in x], list(last_drop), latest))
-    yield pd.DataFrame({"index_code": [pair[0]], "ticker": [pair[1]], "latest": [latest],
-                        "open_from": pd.array([kept[0][0] if kept else None], dtype="Int64")})
+    order = F.struct(*ORDER)
+    dropped = (notices.where("action = 'DROP'").groupBy(*PAIR).agg(F.max(order).alias("dropped"))
+               .select(*(F.col(name).alias(f"dropped_{name}") for name in PAIR), "dropped"))
+    same = [F.col(name).eqNullSafe(F.col(f"dropped_{name}")) for name in PAIR]
+    return (notices.join(dropped, same, "left")
+            .where(F.col("dropped").isNull() | (order >= F.col("dropped"))).select(*notices.columns))
 
 
 def upsert_membership_stream(notices: DataFrame, table: DataFrame, out: str, checkpoint: str,
                              available_now: bool = False) -> StreamingQuery:
     """Keep the membership table current as notices stream in.
 
-    The table as it was is written once.  Each batch then writes, for the pairs
-    it touches, since when they have been members (null: not any more) and when
-    their latest notice took effect, whatever order notices arrive in.
-    ``read_upserted_membership`` puts both together.
+    The table as it was is written once.  Each batch then adds those of its
+    notices that can still decide a membership, whatever order notices arrive
+    in.  ``read_upserted_membership`` puts both together.
     """
     from linefold.plans.notices import collapse_membership
 
     write_once(collapse_membership(table), f"{out}/base")
-    rows = notices.where(F.col("ticker").isNotNull()).select(
-        "index_code", "ticker", "event_id", "action", F.unix_micros("effective_at").alias("effective"),
-        F.unix_micros("published_at").alias("published"))
-    touched = rows.groupBy("index_code", "ticker").applyInPandasWithState(
-        _still_open, "index_code string, ticker string, latest long, open_from long",
-        "adds array<long>, last_drop array<long>, latest long", "update", "NoTimeout")
-    sink = _per_batch(f"{out}/touched", lambda batch, _: batch)
-    return _start(touched.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+    rows = notices.where(F.col("ticker").isNotNull()).select(*PAIR, "action", *ORDER)
+    sink = _per_batch(f"{out}/notices", lambda batch, _: standing_notices(batch))
+    return _start(rows.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_upserted_membership(spark: SparkSession, out: str) -> DataFrame:
     """The membership table after every committed batch."""
     from linefold.plans.notices import with_notice_state
 
-    base, pair = spark.read.parquet(f"{out}/base"), ["index_code", "ticker"]
-    touched = committed_batches(spark, f"{out}/touched")
-    if touched is None:
+    base, kept = spark.read.parquet(f"{out}/base"), committed_batches(spark, f"{out}/notices")
+    if kept is None:
         return base
-    date = lambda name: utc_date(F.timestamp_micros(f"last.{name}")).alias(name)
-    state = (touched.groupBy(*pair).agg(F.max_by(F.struct("latest", "open_from"), "batch").alias("last"))
-             .select(*pair, date("latest"), date("open_from")))
+    added = F.when(F.col("action") == "ADD", F.col("effective_at"))
+    state = standing_notices(kept).groupBy(*PAIR).agg(
+        utc_date(F.max("effective_at")).alias("latest"), utc_date(F.min(added)).alias("open_from"))
     return with_notice_state(base, state)

@@ -118,6 +118,17 @@ def test_upsert_stream_matches_batch(spark, workdir):
     assert got == want
 
 
+def test_batches_keep_notices_from_the_last_drop_on(spark):
+    d = lambda x: T0 + dt.timedelta(days=x)
+    rows = [(1, "240", "AB", "ADD", d(1), d(0)), (2, "240", "AB", "DROP", d(2), d(0)),
+            (3, "240", "AB", "ADD", d(3), d(0)), (4, "240", "AB", "ADD", d(4), d(0)),
+            (5, "240", "CD", "ADD", d(1), d(0))]
+    kept = jobs.standing_notices(spark.createDataFrame(
+        rows, "event_id long, index_code string, ticker string, action string, "
+              "effective_at timestamp, published_at timestamp"))
+    assert sorted(r.event_id for r in kept.collect()) == [2, 3, 4, 5]
+
+
 def test_files_exactly_six_hours_apart_are_two_sessions(spark):
     from linefold.plans.deliveries import arrival_sessions
     rows = [("a", T0, 1), ("a", T0 + dt.timedelta(hours=6), 2),
