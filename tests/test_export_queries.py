@@ -1,3 +1,4 @@
+import datetime as dt
 import glob
 import os
 
@@ -75,3 +76,15 @@ def test_shards_return_lines_as_stored(spark, sf0001, workdir):
     from linefold.sources.tables import visible_lines
     want = visible_lines(spark, sf0001, once=False).select("line").distinct()
     assert sorted(r.line for r in got.collect()) == sorted(r.line for r in want.collect())
+
+
+def test_sightings_are_reduced_without_sorting(spark):
+    day = lambda x: dt.date(2026, 1, x)
+    batch = spark.createDataFrame(
+        [("240", "A", day(2), 5), ("240", "A", day(1), 2**62), ("240", "A", day(2), 7),
+         ("240", "B", dt.date(1960, 1, 1), 0), ("240", "B", dt.date(1959, 1, 1), 9)],
+        "index_code string, ticker string, seen_on date, file_id long")
+    found = x.last_sightings(batch)
+    assert sorted(map(tuple, found.collect())) == [
+        ("240", "A", day(1), day(2), 7), ("240", "B", dt.date(1959, 1, 1), dt.date(1960, 1, 1), 0)]
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
