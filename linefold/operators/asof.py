@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Microseconds whose rows are ordered together.
-STRETCH = 3600 * 1_000_000
+#: Microseconds whose rows are ordered together: 30 days, so that stretches are far fewer than rows.
+STRETCH = 30 * 86_400 * 1_000_000
 
 
 def latest_fact(rows: DataFrame, facts: DataFrame, keys: list[str], row_time: Column,
@@ -27,19 +27,18 @@ def latest_fact(rows: DataFrame, facts: DataFrame, keys: list[str], row_time: Co
     row = F.struct(*rows.columns)
     known = facts.select(*keys, fact_time.alias("__at"), fact.alias("__fact"))
     both = (rows.select(*keys, row_time.alias("__at"), row.alias("__row"))
-            .unionByName(known, allowMissingColumns=True).select("*", in_stretch))
-    before = (Window.partitionBy(*keys, "__stretch")
-              .orderBy(at, F.col("__row").isNotNull(), "__fact")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+            .unionByName(known, allowMissingColumns=True).select("*", in_stretch)
+            .where("__stretch IS NOT NULL"))
+    # Facts have no row and so come before the rows of their time.
+    order = Window.partitionBy(*keys, "__stretch").orderBy(at, "__row", "__fact")
+    before = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     near = both.withColumn("__near", F.last("__fact", ignorenulls=True).over(before))
 
-    last = (known.groupBy(*keys, in_stretch).agg(F.max(F.struct("__at", "__fact")).alias("__last"))
-            .select(*keys, "__stretch", F.col("__last.__fact").alias("__end")))
-    wanted = rows.select(*keys, F.floor(row_time / stretch).alias("__stretch")).distinct()
+    # With all columns and filters of ``near``, the stretches' ends come from the same shuffle as the rows.
+    ends = near.withColumn("__next", F.lead(at).over(order)).where("__next IS NULL")
     earlier = (Window.partitionBy(*keys).orderBy("__stretch")
                .rowsBetween(Window.unboundedPreceding, -1))
-    handed_on = (wanted.join(last, [*keys, "__stretch"], "full_outer")
-                 .withColumn("__earlier", F.last("__end", ignorenulls=True).over(earlier))
-                 .select(*keys, "__stretch", "__earlier"))
+    handed_on = ends.select(*keys, "__stretch", F.last("__near", ignorenulls=True)
+                            .over(earlier).alias("__earlier"))
     return (near.where(F.col("__row").isNotNull()).join(handed_on, [*keys, "__stretch"])
             .select("__row.*", F.coalesce("__near", "__earlier").alias(name)))

@@ -63,6 +63,15 @@ def test_latest_fact_of_a_hot_key(spark):
         assert set(map(tuple, got.collect())) == want
 
 
+def test_latest_fact_prepares_rows_once(spark, workdir):
+    spark.range(100).selectExpr("id", "id % 5 AS k", "id AS at").write.parquet(f"{workdir}/rows")
+    rows = spark.read.parquet(f"{workdir}/rows").distinct()
+    facts = spark.range(5).selectExpr("id AS k", "id AS since", "id AS v")
+    got = latest_fact(rows, facts, ["k"], F.col("at"), F.col("since"), F.col("v"), "v", stretch=7)
+    assert sorted(map(tuple, got.collect())) == [(i, i % 5, i, i % 5) for i in range(100)]
+    assert "ReusedExchange" in got._jdf.queryExecution().executedPlan().toString()
+
+
 def plain_repair(line, codes, tickers):
     rest = "".join(x for x in unicodedata.normalize("NFKD", line) if unicodedata.category(x) != "Mn")
     rest = rest.removeprefix("﻿").strip(" \t\r")
