@@ -23,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linefold.functions.lines import VALID, is_visible_path, utc_date
+from linefold.functions.lines import is_visible_path, utc_date
 from linefold.operators.history import ORDER, PAIR
-from linefold.operators.validate import classify
+from linefold.operators.validate import valid_lines
 from linefold.plans.deliveries import arrival_sessions
 from linefold.sinks.commit import write_once
 
@@ -184,7 +184,7 @@ def new_pair_alerts_stream(lines: DataFrame, files: DataFrame, indexes: DataFram
     earlier but read later corrects the sighting without a second alert.
     """
     visible = files.where(is_visible_path("path")).select("file_id", "received_at")
-    valid = classify(lines.join(visible, "file_id"), indexes).where(F.col("status") == F.lit(VALID))
+    valid = valid_lines(lines.join(visible, "file_id"), indexes)
     first = (valid.withColumn("now", F.current_timestamp()).groupBy("index_code", "ticker")
              .agg(F.min(F.struct("received_at", "file_id", "line_no")).alias("f"),
                   F.min("now").alias("alerted_at"))
