@@ -81,13 +81,21 @@ def merge_lines_stream(lines: DataFrame, files: DataFrame, out: str, checkpoint:
 
     ``lines`` streams (file_id, line); ``files`` is the static delivery log
     (file_id, path).  The seen-line set is the query's state (keep it in the
-    RocksDB state store at scale).
+    RocksDB state store at scale).  Copies within a batch are merged before
+    they are shuffled or looked up there.
     """
     visible = files.where(is_visible_path("path")).select("file_id")
-    new = (lines.join(visible, "file_id", "left_semi").select("line")
-           .dropDuplicates(["line"]))
-    return _start(new.writeStream.format("parquet").option("path", out).outputMode("append"),
-                  checkpoint, available_now)
+    seen = (lines.join(visible, "file_id", "left_semi").withColumn("now", F.current_timestamp())
+            .groupBy("line").agg(F.min("now").alias("first"), F.max("now").alias("last")))
+    # All rows of a batch have one time, so a line with two times was there before.
+    new = seen.where(F.col("first") == F.col("last")).select("line")
+    sink = _per_batch(out, lambda batch, _: batch)
+    return _start(new.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
+
+
+def read_merged_lines(spark: SparkSession, out: str) -> DataFrame:
+    """The distinct lines of all committed batches."""
+    return committed_batches(spark, out).select("line")
 
 
 # ------------------------------------------------------------ notice dedup

@@ -41,6 +41,20 @@ def test_distinct_lines_survive_restart(spark, workdir):
     assert got == ["", "X", "x", "y"]
 
 
+def test_copies_within_a_batch_are_merged_before_the_shuffle(spark, workdir):
+    source, out, ckpt = (os.path.join(workdir, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(source)
+    files = spark.createDataFrame([(1, "/l/a.txt")], "file_id long, path string")
+    land(spark, [(1, "x")] * 500 + [(1, "y")] * 500, "file_id long, line string", source, 0)
+    rows = spark.readStream.schema("file_id long, line string").parquet(source)
+    query = jobs.merge_lines_stream(rows, files, out, ckpt, available_now=True)
+    query.awaitTermination()
+    state = query.lastProgress.stateOperators[0]
+    assert state.numRowsTotal == state.numRowsUpdated == 2
+    assert "numDroppedDuplicateRows" not in state.customMetrics  # 998 copies never got there
+    assert sorted(r.line for r in jobs.read_merged_lines(spark, out).collect()) == ["x", "y"]
+
+
 def test_copies_are_dropped_whenever_they_come(spark, workdir):
     source, out, ckpt = (os.path.join(workdir, d) for d in ("src", "out", "ckpt"))
     os.makedirs(source)
