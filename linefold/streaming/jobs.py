@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -130,7 +130,8 @@ def hourly_change_counts_stream(notices: DataFrame, out: str, checkpoint: str,
     adds them up.
     """
     of = lambda action: F.count(F.when(F.col("action") == action, 1))
-    return _added_counts(notices, out, checkpoint, available_now, lambda batch: (
+    used = notices.select("event_id", "index_code", "action", "effective_at")
+    return _added_counts(used, out, checkpoint, available_now, lambda batch: (
         batch.groupBy("index_code", F.window("effective_at", "1 hour").start.alias("window_start"))
         .agg(of("ADD").alias("adds"), of("DROP").alias("drops"))))
 
@@ -141,22 +142,38 @@ def read_hourly_change_counts(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.sum("adds").alias("adds"), F.sum("drops").alias("drops")))
 
 
+STEP_MICROS = 6 * 3600 * 10**6
+
+
 def sliding_change_counts_stream(notices: DataFrame, out: str, checkpoint: str,
                                  available_now: bool = False) -> StreamingQuery:
     """Count notices by ticker and quarter of a day, the steps that windows slide by."""
-    return _added_counts(notices, out, checkpoint, available_now, lambda batch: (
+    used = notices.select("event_id", "index_code", "ticker", "published_at")
+    return _added_counts(used, out, checkpoint, available_now, lambda batch: (
         batch.groupBy("index_code", "ticker", F.window("published_at", "6 hours").start.alias("step"))
         .agg(F.count("*").alias("n"))))
 
 
 def read_sliding_change_counts(spark: SparkSession, out: str) -> DataFrame:
     """Notices and distinct tickers per index over one-day windows of
-    publication time sliding every six hours."""
-    return (committed_batches(spark, out)
-            .groupBy("index_code", F.window("step", "24 hours", "6 hours").alias("w"), "ticker")
-            .agg(F.sum("n").alias("n"))
-            .groupBy("index_code", F.col("w.start").alias("window_start"))
-            .agg(F.sum("n").alias("notices"), F.count("ticker").alias("tickers")))
+    publication time sliding every six hours.
+
+    A step lies in the windows that start with it and with the three steps
+    before it.  A ticker counts there unless its previous step lies in the
+    same window, so rows are never multiplied by window and ticker.
+    """
+    gap = F.unix_micros("step") - F.unix_micros(F.lag("step").over(
+        Window.partitionBy("index_code", "ticker").orderBy("step")))
+    known = F.col("ticker").isNotNull()
+    windows = [F.struct((F.col("step") - F.expr(f"INTERVAL {6 * back} HOURS")).alias("window_start"),
+                        "n", F.col(f"t{back}").alias("t")) for back in range(4)]
+    return (committed_batches(spark, out).withColumn("gap", gap).groupBy("index_code", "step")
+            .agg(F.sum("n").alias("n"), *(
+                F.count_if(known & (F.col("gap").isNull() | (F.col("gap") > back * STEP_MICROS)))
+                .alias(f"t{back}") for back in range(4)))
+            .select("index_code", F.inline(F.array(*windows)))
+            .groupBy("index_code", "window_start")
+            .agg(F.sum("n").alias("notices"), F.sum("t").alias("tickers")))
 
 
 # ------------------------------------------------------------ arrival sessions

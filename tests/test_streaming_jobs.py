@@ -55,6 +55,31 @@ def test_copies_within_a_batch_are_merged_before_the_shuffle(spark, workdir):
     assert sorted(r.line for r in jobs.read_merged_lines(spark, out).collect()) == ["x", "y"]
 
 
+def test_sliding_windows_count_a_ticker_once(spark, workdir):
+    source, out, ckpt = (os.path.join(workdir, d) for d in ("src", "out", "ckpt"))
+    os.makedirs(source)
+    schema = "event_id long, index_code string, ticker string, published_at timestamp"
+    h = lambda x: T0 + dt.timedelta(hours=x)
+    rows = [(1, "240", "A", h(1)), (2, "240", "A", h(13)), (3, "240", None, h(13)),
+            (4, "240", "B", h(14)), (5, "240", "A", h(37)), (6, None, "A", h(5)), (7, "240", "A", h(2))]
+    start = lambda s: jobs.sliding_change_counts_stream(s, out, ckpt, available_now=True)
+    for k, part in enumerate([rows[4:], rows[:4] + rows[5:6]]):
+        land(spark, part, schema, source, k)
+        run(spark, source, schema, start)
+    got = jobs.read_sliding_change_counts(spark, out)
+    want = {}
+    for _, code, ticker, at in rows:
+        for back in range(4):
+            begin = (at - T0) // dt.timedelta(hours=6) - back
+            want.setdefault((code, begin), []).append(ticker)
+    begin = ((F.unix_micros("window_start") - int(T0.timestamp()) * 10**6) / jobs.STEP_MICROS).cast("int")
+    assert {(r[0], r[1]): (r[2], r[3]) for r in got.select(
+        "index_code", begin, "notices", "tickers").collect()} == {
+        key: (len(t), len(set(t) - {None})) for key, t in want.items()}
+    # No row is copied into its four windows before tickers are told apart.
+    assert "Expand" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_copies_are_dropped_whenever_they_come(spark, workdir):
     source, out, ckpt = (os.path.join(workdir, d) for d in ("src", "out", "ckpt"))
     os.makedirs(source)
